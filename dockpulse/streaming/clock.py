@@ -1,0 +1,66 @@
+"""Sliding run-out rankings on a clock, as a tick-driven stream emits them.
+
+A clock-driven stream cuts a batch every tick whether or not a file arrived,
+so windows keep sliding, and drain to zero, while no file lands.  Given the
+run-outs per delivered file and each file's arrival time, this computes what
+such a stream shows at every tick: per station seen so far, its run-outs in
+the files that arrived during the last ``window`` ticks, every ``slide`` ticks,
+until the last file has left the window.  It is the processing-time
+counterpart of the batch-counted rankings in ``windows``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dockpulse.streaming.event_time import interval_micros
+
+
+def clock_tick_windows(per_file: DataFrame, tick: str, window: int = 2, slide: int = 1) -> DataFrame:
+    """``per_file`` has ``station, runouts, arrived_at``; returns per emitting tick
+    ``batch_id`` (tick number from the first tick with a file), ``tick_start``,
+    ``station`` and ``runouts`` (0 kept for stations seen earlier)."""
+    if window < 1 or slide < 1:
+        raise ValueError("window and slide must be at least one tick")
+    tick_seconds = interval_micros(tick) // 1_000_000
+    counts = (
+        per_file.select(
+            "station", "runouts",
+            F.floor(F.unix_seconds("arrived_at") / F.lit(tick_seconds)).cast("bigint").alias("tick"),
+        )
+        .groupBy("station", "tick")
+        .agg(F.sum("runouts").alias("runouts"))
+    )
+    first_tick, last_tick = counts.agg(F.min("tick"), F.max("tick")).first()
+    if first_tick is None:
+        return counts.select(
+            F.lit(None).cast("bigint").alias("batch_id"),
+            F.lit(None).cast("timestamp").alias("tick_start"),
+            "station", "runouts",
+        ).limit(0)
+    last_emit = last_tick + window - 1
+    in_window = (
+        counts.select(
+            "station", "runouts",
+            F.explode(F.sequence("tick", F.col("tick") + F.lit(window - 1))).alias("at"),
+        )
+        .groupBy("station", "at")
+        .agg(F.sum("runouts").alias("runouts"))
+    )
+    emitting = (
+        counts.groupBy("station")
+        .agg(F.min("tick").alias("first_seen"))
+        .select("station", F.explode(F.sequence("first_seen", F.lit(last_emit))).alias("at"))
+        .where((F.col("at") - F.lit(first_tick) + 1) % F.lit(slide) == 0)
+    )
+    return (
+        emitting.join(in_window, ["station", "at"], "left")
+        .select(
+            (F.col("at") - F.lit(first_tick)).alias("batch_id"),
+            F.timestamp_seconds(F.col("at") * F.lit(tick_seconds)).alias("tick_start"),
+            "station",
+            F.coalesce(F.col("runouts"), F.lit(0)).cast("bigint").alias("runouts"),
+        )
+        .orderBy("batch_id", F.col("runouts").desc(), "station")
+    )
