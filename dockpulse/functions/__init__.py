@@ -4,6 +4,7 @@ from dockpulse.functions.readings import (
     WEEKDAY_NAMES,
     date_text,
     is_runout,
+    keep_not_null,
     minute_of_day,
     reading_time,
     reading_time_utc,
@@ -11,6 +12,7 @@ from dockpulse.functions.readings import (
     time_text,
     utc_to_local,
     weekday_hour_slot,
+    with_reading_time,
 )
 from dockpulse.functions.pageviews import is_int64_text, project_language
 
@@ -19,6 +21,7 @@ __all__ = [
     "date_text",
     "is_int64_text",
     "is_runout",
+    "keep_not_null",
     "minute_of_day",
     "project_language",
     "reading_time",
@@ -27,4 +30,5 @@ __all__ = [
     "time_text",
     "utc_to_local",
     "weekday_hour_slot",
+    "with_reading_time",
 ]

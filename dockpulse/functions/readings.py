@@ -6,7 +6,7 @@ whole-stage code generation; none of them depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text values of a run-out reading: status '0' (in service) and available '0'
@@ -31,9 +31,27 @@ def is_runout(status: str | Column = "status", available: str | Column = "availa
     return (_col(status) == F.lit(IN_SERVICE)) & (_col(available) == F.lit(NO_BIKES))
 
 
-def _time_parts(text: Column) -> list[Column]:
-    parts = F.split(text, "[- :]")
-    return [F.get(parts, i).try_cast("int") for i in range(6)]
+def reading_time_fields(text: str | Column = "ts_text") -> Column:
+    """The six numeric fields of well-shaped time text as a string array, else null."""
+    t = _col(text)
+    return F.when(t.rlike(READING_TIME_SHAPE), F.split(t, "[- :]"))
+
+
+def reading_time_from_fields(fields: str | Column, utc: bool = False) -> Column:
+    """Timestamp from ``reading_time_fields``; null for impossible dates or times.
+
+    The fields are digits only (the shape was checked), so the casts are safe.
+    With ``utc`` the result is a TIMESTAMP holding the same wall-clock time in
+    UTC (watermarks need TIMESTAMP); otherwise a zone-less TIMESTAMP_NTZ.
+    """
+    f = _col(fields)
+    day, month, year, hour, minute, second = [F.get(f, i).cast("int") for i in range(6)]
+    parts = dict(years=year, months=month, days=day, hours=hour, mins=minute, secs=second)
+    made = (
+        F.try_make_timestamp(**parts, timezone=F.lit("UTC")) if utc
+        else F.try_make_timestamp_ntz(**parts)
+    )
+    return F.when(second < 60, made)
 
 
 def reading_time(text: str | Column = "ts_text") -> Column:
@@ -41,31 +59,45 @@ def reading_time(text: str | Column = "ts_text") -> Column:
 
     Accepts ``d-M-yyyy H:m:s`` with or without zero padding; rejects other
     shapes, surrounding spaces, impossible dates (30 February) and times.
+    As a single expression it splits the text once per field; on large inputs
+    prefer ``with_reading_time``, which splits once per row.
     """
-    t = _col(text)
-    day, month, year, hour, minute, second = _time_parts(t)
-    return F.when(
-        t.rlike(READING_TIME_SHAPE) & (second < 60),
-        F.try_make_timestamp_ntz(
-            years=year, months=month, days=day, hours=hour, mins=minute, secs=second
-        ),
-    )
+    return reading_time_from_fields(reading_time_fields(text))
 
 
 def reading_time_utc(text: str | Column = "ts_text") -> Column:
-    """The same wall-clock time as ``reading_time`` as a TIMESTAMP read in UTC.
+    """The same wall-clock time as ``reading_time`` as a TIMESTAMP on the UTC clock."""
+    return reading_time_from_fields(reading_time_fields(text), utc=True)
 
-    Watermarks need TIMESTAMP rather than TIMESTAMP_NTZ; fixing the zone to UTC
-    keeps event-time windows aligned to zone-less midnights.
+
+def with_reading_time(
+    df: DataFrame, text: str = "ts_text", name: str = "ts", utc: bool = False
+) -> DataFrame:
+    """Add the parsed time of ``text`` as ``name`` (null when it does not parse).
+
+    The text is split in one projection and the fields combined in the next;
+    Catalyst keeps the two apart rather than copy the split into every use.
     """
-    t = _col(text)
-    day, month, year, hour, minute, second = _time_parts(t)
-    return F.when(
-        t.rlike(READING_TIME_SHAPE) & (second < 60),
-        F.try_make_timestamp(
-            years=year, months=month, days=day, hours=hour, mins=minute, secs=second,
-            timezone=F.lit("UTC"),
-        ),
+    fields = f"_{name}_fields"
+    return (
+        df.withColumn(fields, reading_time_fields(text))
+        .withColumn(name, reading_time_from_fields(fields, utc))
+        .drop(fields)
+    )
+
+
+def keep_not_null(df: DataFrame, name: str) -> DataFrame:
+    """Rows whose column ``name`` is not null, evaluating that column once.
+
+    The check runs as a generator (zero or one output row per input row), so
+    the optimizer cannot push it below the projection that computes ``name``
+    and recompute an expensive expression inside the pushed filter.
+    """
+    kept = f"_{name}_kept"
+    return (
+        df.withColumn(kept, F.explode(F.when(F.col(name).isNotNull(), F.array(F.col(name)))))
+        .drop(name)
+        .withColumnRenamed(kept, name)
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.functions.readings import is_runout, reading_time
+from dockpulse.functions.readings import is_runout, keep_not_null, with_reading_time
 from dockpulse.operators.aggregate import bounded_broadcast, count_by
 from dockpulse.operators.ordering import number_in_order
 
@@ -29,11 +29,12 @@ def stream_batches(landing_files: DataFrame, feed: str) -> DataFrame:
 def late_readings(readings: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Readings whose own date is before the day of the file they arrived in."""
     files = bounded_broadcast(landing_files.select("file_name", "covers_day"))
-    timed = readings.select("file_name", "station", "ts_text", reading_time("ts_text").alias("ts"))
+    timed = keep_not_null(
+        with_reading_time(readings.select("file_name", "station", "ts_text"), "ts_text", "ts"), "ts"
+    )
     days_late = F.datediff(F.col("covers_day"), F.to_date("ts"))
     return (
-        timed.where(F.col("ts").isNotNull())
-        .join(files, "file_name")
+        timed.join(files, "file_name")
         .where(days_late >= 1)
         .select("file_name", "covers_day", "station", "ts_text", days_late.cast("int").alias("days_late"))
     )

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from dockpulse.functions.readings import (
     date_text,
     is_runout,
+    keep_not_null,
     minute_of_day,
-    reading_time,
     require_time,
     time_text,
     weekday_hour_slot,
+    with_reading_time,
 )
 from dockpulse.operators.aggregate import count_by, share_of_total, top_per_group
 from dockpulse.operators.episodes import (
@@ -111,15 +112,17 @@ def timed_runouts(
     selected = runout_readings(readings)
     if station is not None:
         selected = selected.where(F.col("station") == F.lit(station))
-    ts = reading_time("ts_text")
+    timed = with_reading_time(selected, "ts_text", "ts")
     if on_malformed == "fail":
-        return selected.withColumn("ts", require_time(ts, "ts_text"))
-    return selected.withColumn("ts", ts).where(F.col("ts").isNotNull())
+        return timed.withColumn("ts", require_time(F.col("ts"), "ts_text"))
+    return keep_not_null(timed, "ts")
 
 
 def unparsed_reading_times(readings: DataFrame) -> DataFrame:
     """Readings whose ``ts_text`` is not a valid day-month-year time."""
-    return readings.where(reading_time("ts_text").isNull())
+    timed = with_reading_time(readings, "ts_text", "_ts")
+    flagged = timed.withColumn("_unparsed", F.when(F.col("_ts").isNull(), F.lit(True)))
+    return keep_not_null(flagged, "_unparsed").select(*readings.columns)
 
 
 def runout_slots(readings: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockpulse.functions.readings import is_runout, reading_time_utc, utc_to_local
+from dockpulse.functions.readings import is_runout, keep_not_null, utc_to_local, with_reading_time
 from dockpulse.streaming.batch_tables import BatchTable
 
 # With a single stateful operator, Spark then drops a row from a window that
@@ -57,11 +57,8 @@ def interval_micros(text: str) -> int:
 
 def timed_runouts(stream: DataFrame) -> DataFrame:
     """Run-outs with a parseable time as ``event_time`` (TIMESTAMP on the UTC clock)."""
-    return (
-        stream.where(is_runout())
-        .select("station", "ts_text", "file_name", reading_time_utc("ts_text").alias("event_time"))
-        .where(F.col("event_time").isNotNull())
-    )
+    selected = stream.where(is_runout()).select("station", "ts_text", "file_name")
+    return keep_not_null(with_reading_time(selected, "ts_text", "event_time", utc=True), "event_time")
 
 
 def windowed_runouts(
