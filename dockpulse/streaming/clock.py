@@ -5,7 +5,7 @@ so windows keep sliding, and drain to zero, while no file lands.  Given the
 run-outs per delivered file and each file's arrival time, this computes what
 such a stream shows at every tick: per station seen so far, its run-outs in
 the files that arrived during the last ``window`` ticks, every ``slide`` ticks,
-until the last file has left the window.  It is the processing-time
+up to the first tick at which the last file has left the window (all zeros).  It is the processing-time
 counterpart of the batch-counted rankings in ``windows``.
 """
 
@@ -39,7 +39,7 @@ def clock_tick_windows(per_file: DataFrame, tick: str, window: int = 2, slide: i
             F.lit(None).cast("timestamp").alias("tick_start"),
             "station", "runouts",
         ).limit(0)
-    last_emit = last_tick + window - 1
+    last_emit = last_tick + window
     in_window = (
         counts.select(
             "station", "runouts",
