@@ -236,6 +236,40 @@ def runout_episodes_all(
     )
 
 
+def episode_durations(readings: DataFrame, gap: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Every run-out episode with its first and last reading time and its length in minutes.
+
+    ``minutes`` is the last reading's minute of day minus the first's (seconds
+    ignored, as in the gap rule), so a single-reading episode lasts 0.
+    """
+    eps = episodes(readings, None, gap)
+    return eps.select(
+        "station",
+        F.col("date").cast("string").alias("date"),
+        time_text("start_ts").alias("start_time"),
+        time_text("end_ts").alias("end_time"),
+        F.col("readings").cast("bigint").alias("readings"),
+        (minute_of_day("end_ts") - minute_of_day("start_ts")).cast("int").alias("minutes"),
+    ).orderBy("station", "date", "start_time")
+
+
+def station_daily_runout_share(readings: DataFrame) -> DataFrame:
+    """Per station and reading date: readings, run-outs and the run-out share.
+
+    Readings whose time does not parse have no date and are left out.
+    """
+    dated = keep_not_null(with_reading_time(readings.select("station", "status", "available", "ts_text")), "ts")
+    return (
+        dated.groupBy("station", F.to_date("ts").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(is_runout(), F.lit(1))).alias("runouts"),
+        )
+        .withColumn("share", (F.col("runouts") / F.col("readings")).cast("double"))
+        .orderBy("station", "date")
+    )
+
+
 def runout_gaps(readings: DataFrame) -> DataFrame:
     """Each run-out with the minutes since the station's previous run-out that day."""
     return episode_rows(timed_runouts(readings), ["station"], DEFAULT_GAP_MINUTES).select(

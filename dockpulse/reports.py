@@ -132,6 +132,14 @@ def longest_runout_episode(spark: SparkSession, root: str) -> DataFrame:
     return stations.longest_runout_episode(_readings(spark, root))
 
 
+def episode_durations(spark: SparkSession, root: str) -> DataFrame:
+    return stations.episode_durations(_readings(spark, root))
+
+
+def station_daily_runout_share(spark: SparkSession, root: str) -> DataFrame:
+    return stations.station_daily_runout_share(_readings(spark, root))
+
+
 def episode_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     return stations.episode_length_histogram(_readings(spark, root))
 

@@ -10,6 +10,7 @@ from dockpulse.sources.tables import (
     read_table,
 )
 from dockpulse.sources.lines import (
+    load_delimited,
     page_views_from_lines,
     readings_from_lines,
     split_fields,
@@ -23,6 +24,7 @@ __all__ = [
     "READING_LINES",
     "STATION_READINGS",
     "VIEW_LINES",
+    "load_delimited",
     "page_views_from_lines",
     "read_table",
     "read_text_lines",

@@ -49,24 +49,29 @@ def split_fields(line: str | Column = "line", sep: str = ";") -> Column:
     return F.split(c, re.escape(sep), -1)
 
 
-def readings_from_lines(lines: DataFrame, on_malformed: str = "fail", sep: str = ";") -> Parsed:
-    """Reading lines ``(file_name, line_no, line)`` to the seven-field layout.
-
-    ``rows`` has ``file_name, line_no`` and the seven fields as exact text;
-    ``rejected`` has ``file_name, line_no, line, fields`` for lines without
-    exactly seven fields.
+def load_delimited(
+    lines: DataFrame,
+    columns: list[str],
+    on_malformed: str = "fail",
+    sep: str = ";",
+    keep: tuple[str, ...] = ("file_name", "line_no"),
+) -> Parsed:
+    """Split positioned lines into ``columns`` of exact text, checking the field count.
+
+    ``rows`` has the ``keep`` columns then ``columns``; ``rejected`` has
+    ``file_name, line_no, line, fields`` for lines with another field count.
     """
     check_policy(on_malformed)
     fields = split_fields("line", sep)
     n = F.size(fields)
-    width = len(READING_FIELDS)
+    width = len(columns)
     if on_malformed == "fail":
         checked = F.when(n == width, fields).otherwise(
             F.raise_error(
                 F.concat(
-                    F.lit("malformed reading line "), F.col("file_name"), F.lit(":"),
+                    F.lit("malformed line "), F.col("file_name"), F.lit(":"),
                     F.col("line_no").cast("string"), F.lit(" has "), n.cast("string"),
-                    F.lit(" fields"),
+                    F.lit(f" fields, not {width}"),
                 )
             )
         )
@@ -74,16 +79,23 @@ def readings_from_lines(lines: DataFrame, on_malformed: str = "fail", sep: str =
     else:
         checked = fields
         source = lines.where(n == width)
-    rows = source.select(
-        "file_name", "line_no",
-        *[F.get(checked, i).alias(name) for i, name in enumerate(READING_FIELDS)],
-    )
+    rows = source.select(*keep, *[F.get(checked, i).alias(name) for i, name in enumerate(columns)])
     rejected = lines.where(n != width).select(
         "file_name", "line_no", "line", n.cast("int").alias("fields")
     )
     return Parsed(rows, rejected)
 
 
+def readings_from_lines(lines: DataFrame, on_malformed: str = "fail", sep: str = ";") -> Parsed:
+    """Reading lines ``(file_name, line_no, line)`` to the seven-field layout.
+
+    ``rows`` has ``file_name, line_no`` and the seven fields as exact text;
+    ``rejected`` has ``file_name, line_no, line, fields`` for lines without
+    exactly seven fields.
+    """
+    return load_delimited(lines, READING_FIELDS, on_malformed, sep)
+
+
 def page_views_from_lines(lines: DataFrame, on_malformed: str = "fail", sep: str = ";") -> Parsed:
     """Page-view lines to ``file_name, seq, project, page, language, views``.
 

@@ -14,6 +14,7 @@ the same watermark per batch and logs those late run-outs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,7 +125,17 @@ class LateRunoutLog:
         latest_t = BatchTable(spark, f"{self.state_dir}/latest", WATERMARK)
         late_t = BatchTable(spark, self.output_dir, LATE)
         runouts = timed_runouts(batch).withColumn("micros", F.unix_micros("event_time"))
-
+        # the batch's run-outs are read twice (latest time, late rows)
+        runouts.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._log(spark, runouts, batch_id, latest_t, late_t)
+        finally:
+            runouts.unpersist()
+
+    def _log(
+        self, spark: SparkSession, runouts: DataFrame, batch_id: int,
+        latest_t: BatchTable, late_t: BatchTable,
+    ) -> None:
         previous = latest_t.batch(batch_id - 1).first() if batch_id > 0 else None
         previous_latest = previous[0] if previous is not None else None
         batch_latest = runouts.agg(F.max("micros")).first()[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,9 +94,14 @@ class ReadingLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = readings_from_lines(batch, "quarantine")
-        BatchTable(spark, self.table_dir, LOADED_READINGS).write(parsed.rows, batch_id)
-        BatchTable(spark, self.quarantine_dir, QUARANTINED_LINES).write(parsed.rejected, batch_id)
+        # two outputs read the batch: keep it so its files are read once
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed = readings_from_lines(batch, "quarantine")
+            BatchTable(spark, self.table_dir, LOADED_READINGS).write(parsed.rows, batch_id)
+            BatchTable(spark, self.quarantine_dir, QUARANTINED_LINES).write(parsed.rejected, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def loaded_readings(spark: SparkSession, table_dir: str) -> DataFrame:
