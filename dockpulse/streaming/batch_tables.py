@@ -37,11 +37,21 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(self._batch_path(batch_id))
 
     def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """All rows with ``batch_id``, optionally restricted to ``first..last``."""
+        """Rows with ``batch_id``: all batches, or only ``first..last``.
+
+        A bounded range reads just those batch folders, so a window's cost does
+        not grow with the number of batches already written.
+        """
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
-        df = self.spark.read.schema(full).parquet(self.path)
-        if first is not None:
-            df = df.where(F.col("batch_id") >= F.lit(first))
-        if last is not None:
-            df = df.where(F.col("batch_id") <= F.lit(last))
-        return df
+        reader = self.spark.read.schema(full)
+        if first is None or last is None:
+            df = reader.parquet(self.path)
+            if first is not None:
+                df = df.where(F.col("batch_id") >= F.lit(first))
+            if last is not None:
+                df = df.where(F.col("batch_id") <= F.lit(last))
+            return df
+        ids = range(max(first, 0), last + 1)
+        if not ids:
+            return self.spark.createDataFrame([], full)
+        return reader.option("basePath", self.path).parquet(*[self._batch_path(b) for b in ids])
