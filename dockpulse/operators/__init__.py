@@ -4,6 +4,7 @@ from dockpulse.operators.aggregate import (
     bounded_broadcast,
     count_by,
     last_per_key,
+    max_per_group,
     share_of_total,
     top_per_group,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "episode_rows",
     "last_per_key",
     "mark_episodes",
+    "max_per_group",
     "minute_groups",
     "number_in_order",
     "share_of_total",

@@ -29,6 +29,26 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == 1).drop("_pos")
 
 
+def max_per_group(
+    df: DataFrame, keys: Sequence[str], value: str, ties: Sequence[str]
+) -> DataFrame:
+    """Per group of ``keys``: the largest ``value``, ties to the smallest ``ties``.
+
+    Returns ``keys``, ``ties`` and ``value``.  Rows equal in ``keys`` and
+    ``ties`` can only win with their largest value, so they are first
+    collapsed by a hash aggregate (partial on the map side, no sort), and the
+    first row per group is then taken from what is left.  Null values never
+    win.
+    """
+    best = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*keys, *ties)
+        .agg(F.max(value).alias(value))
+    )
+    order = [F.col(value).desc(), *[F.col(c).asc() for c in ties]]
+    return top_per_group(best, keys, order)
+
+
 def last_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
     """Last-write-wins: per key, the row with the largest ``order_col``."""
     return top_per_group(df, keys, [F.col(order_col).desc()])

@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.pageviews import project_language
-from dockpulse.operators.aggregate import count_by, last_per_key, top_per_group
+from dockpulse.operators.aggregate import count_by, last_per_key, max_per_group
 
 GROUP = ["project", "language"]
 RANKED_COLUMNS = ["project", "language", "project_language", "page", "views"]
 
 
 def _winners(views: DataFrame, keys: Sequence[str]) -> DataFrame:
-    candidates = views.where(F.col("views").isNotNull())
-    return top_per_group(candidates, keys, [F.col("views").desc(), F.col("page").asc()])
+    return max_per_group(views, keys, "views", ["page"])
 
 
 def _ranked(winners: DataFrame) -> DataFrame:
@@ -90,12 +89,7 @@ def distinct_pages_per_group(views: DataFrame) -> DataFrame:
 
 def top_page_per_project(views: DataFrame) -> DataFrame:
     """Per project, the record with the most views over all languages."""
-    candidates = views.where(F.col("views").isNotNull())
-    winners = top_per_group(
-        candidates,
-        ["project"],
-        [F.col("views").desc(), F.col("page").asc(), F.col("language").asc()],
-    )
+    winners = max_per_group(views, ["project"], "views", ["page", "language"])
     return winners.select("project", "language", "page", "views").orderBy(
         F.col("views").desc(), "project"
     )
