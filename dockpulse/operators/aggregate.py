@@ -67,7 +67,7 @@ def share_of_total(
     return df.withColumn(name, (F.col(value) / F.sum(value).over(w)) * F.lit(100))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """Broadcast hint for ``df`` only after checking it has at most ``max_rows`` rows.
 
     Counting is one cheap job on a small (metadata) table.  Beyond the bound
