@@ -18,6 +18,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(
+    input_bytes: int,
+    split_bytes: int = 256 * 1024 * 1024,
+    bytes_per_shuffle_partition: int = 1024 * 1024 * 1024,
+    max_shuffle_partitions: int = 50_000,
+) -> dict[str, str]:
+    """Scan and shuffle settings for jobs reading about ``input_bytes``.
+
+    Scans are cut into ``split_bytes`` splits.  The initial shuffle partition
+    count assumes a shuffle as large as the input (a join of raw rows) at
+    ``bytes_per_shuffle_partition`` each; the reports mostly shuffle
+    pre-aggregated rows, and AQE coalesces the small partitions that leaves,
+    to about a quarter of a split each.
+    """
+    partitions = -(-input_bytes // bytes_per_shuffle_partition)
+    partitions = min(max(partitions, 200), max_shuffle_partitions)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes // 4),
+    }
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL options the jobs are tuned for on an existing session."""
     for key, value in RECOMMENDED_CONF.items():

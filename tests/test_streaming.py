@@ -145,3 +145,23 @@ def test_reading_loader_exactly_once(spark, scratch):
     quarantined = per_batch.quarantined_lines(spark, f"{scratch}/job/quarantine").count()
     assert len(keys) + quarantined == total and quarantined == 4
     assert [c for c in loaded[0].asDict() if c in READING_FIELDS] == READING_FIELDS
+
+
+def test_watching_job_picks_up_new_files(spark, scratch):
+    from dockpulse.streaming.source import WATCH_TRIGGER
+
+    batches = reading_batches()
+    land(f"{scratch}/landing", STATION_READINGS, batches[:2])
+    run = jobs.runout_rankings(
+        spark, f"{scratch}/landing", f"{scratch}/job", window=None,
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        run.queries[0].processAllAvailable()
+        land(f"{scratch}/landing", STATION_READINGS, batches[2:], first=2)
+        run.queries[0].processAllAvailable()
+    finally:
+        run.stop()
+    last = by_batch(windows.running_ranking(run.handler, spark))
+    assert max(last) == 5 and last[5] == [("King's Quay", 8), ("Mill Road", 4)]
+    assert WATCH_TRIGGER == {"processingTime": "10 seconds"}
