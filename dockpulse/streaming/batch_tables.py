@@ -1,9 +1,11 @@
 """Tables written one folder per micro-batch (``{path}/batch_id=N``).
 
-Writing a batch replaces only that batch's folder, so a batch replayed after
-a restart leaves the table as if it had run once.  Readers see all batches as
-one table with a ``batch_id`` partition column, and a range of batch ids is
-pruned to its folders.
+A batch replayed after a restart gets the same input, so it would write the
+same rows: a batch folder that already holds a committed write (its
+``_SUCCESS`` marker) is kept as it is, and only a partial, uncommitted attempt
+of that same batch is replaced.  The table therefore ends up as if every
+batch ran once.  Readers see all batches as one table with a ``batch_id``
+partition column, and a range of batch ids reads only its folders.
 """
 
 from __future__ import annotations
@@ -24,8 +26,17 @@ class BatchTable:
     def _batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
+    def committed(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` has been written completely."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self._batch_path(batch_id)}/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(marker))
+
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write (or replace) batch ``batch_id``; ``df`` has the table's columns."""
+        """Write batch ``batch_id`` unless it is already committed; ``df`` has the table's columns."""
+        if self.committed(batch_id):
+            return
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "overwrite"
         ).parquet(self._batch_path(batch_id))

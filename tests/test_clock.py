@@ -1,0 +1,44 @@
+"""Clock-tick windows against a direct tick-by-tick computation (made-up arrivals)."""
+
+import datetime as dt
+import random
+from collections import defaultdict
+
+from dockpulse.streaming.clock import clock_tick_windows
+
+
+def brute_force(rows, tick_seconds, window, slide):
+    ticks = defaultdict(int)
+    first_seen = {}
+    for station, n, arrived in rows:
+        t = int(arrived.replace(tzinfo=dt.timezone.utc).timestamp()) // tick_seconds
+        ticks[(station, t)] += n
+        first_seen[station] = min(first_seen.get(station, t), t)
+    first, last = min(t for _, t in ticks), max(t for _, t in ticks)
+    out = []
+    for at in range(first, last + window + 1):
+        if (at - first + 1) % slide:
+            continue
+        for station, seen in first_seen.items():
+            if seen <= at:
+                total = sum(ticks.get((station, k), 0) for k in range(at - window + 1, at + 1))
+                out.append((at - first, station, total))
+    return sorted(out)
+
+
+def test_matches_tick_by_tick(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    try:
+        rng = random.Random(3)
+        base = dt.datetime(2024, 3, 5, 0, 10)
+        rows = [
+            (rng.choice(["K", "M", "O"]), rng.randint(0, 4), base + dt.timedelta(hours=rng.randint(0, 24 * 9)))
+            for _ in range(40)
+        ]
+        df = spark.createDataFrame(rows, "station string, runouts bigint, arrived_at timestamp")
+        for window, slide in [(2, 1), (3, 2), (1, 1)]:
+            got = sorted((r.batch_id, r.station, r.runouts) for r in clock_tick_windows(df, "1 day", window, slide).collect())
+            assert got == brute_force(rows, 86400, window, slide)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

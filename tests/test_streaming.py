@@ -165,3 +165,21 @@ def test_watching_job_picks_up_new_files(spark, scratch):
     last = by_batch(windows.running_ranking(run.handler, spark))
     assert max(last) == 5 and last[5] == [("King's Quay", 8), ("Mill Road", 4)]
     assert WATCH_TRIGGER == {"processingTime": "10 seconds"}
+
+
+def test_batch_table_keeps_a_committed_batch(spark, scratch):
+    from pyspark.sql import types as T
+
+    from dockpulse.streaming.batch_tables import BatchTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = BatchTable(spark, f"{scratch}/t", schema)
+    assert not table.committed(0)
+    table.write(spark.createDataFrame([("a", 1)], schema), 0)
+    assert table.committed(0)
+    # a replay of batch 0 leaves the committed rows in place
+    table.write(spark.createDataFrame([("a", 1)], schema), 0)
+    table.write(spark.createDataFrame([("b", 2)], schema), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1, 0), ("b", 2, 1)]
+    assert [tuple(r) for r in table.read(1, 1).collect()] == [("b", 2, 1)]
+    assert table.read(5, 4).count() == 0
