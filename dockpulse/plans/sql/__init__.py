@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a report returns, one file per report.
+"""SQL (DuckDB dialect) stating the rows a report returns, one file per report.
 
 Each file reads the landed tables registered as views under their own names
 (``station_readings``, ``page_views``, ...) and uses the report's default
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def names() -> list[str]:
-    """Report names that have reference SQL."""
+    """Report names that have expected-rows SQL."""
     return sorted(
         p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )

@@ -1,4 +1,4 @@
-"""Row comparison between a Spark result and reference SQL run in DuckDB."""
+"""Row comparison between a Spark result and expected-rows SQL run in DuckDB."""
 
 from __future__ import annotations
 

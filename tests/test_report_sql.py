@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every report with expected-rows SQL returns the same rows as DuckDB running that SQL."""
 
 import os
 
@@ -19,7 +19,7 @@ UNORDERED = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.names())
-def test_report_matches_reference_sql(spark, data_dir, scale, name):
+def test_report_matches_its_sql(spark, data_dir, scale, name):
     root = os.path.join(data_dir, scale)
     got = [tuple(r) for r in getattr(reports, name)(spark, root).collect()]
     expected = duckdb_rows(root, sql.load(name))
