@@ -17,4 +17,4 @@ def number_in_order(
     numbering is one sorted pass in a single task.
     """
     w = Window.orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w) - F.lit(1) + F.lit(start))
+    return df.withColumn(name, (F.row_number().over(w) - F.lit(1) + F.lit(start)).cast("bigint"))

@@ -17,14 +17,31 @@ def data_root(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
-def duckdb_rows(root: str, sql: str) -> list[tuple]:
+# DuckDB result types and the Spark types they correspond to.
+SPARK_TYPE_OF = {
+    "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double",
+    "DATE": "date", "TIMESTAMP": "timestamp_ntz", "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def _connect(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
+    return con
+
+
+def duckdb_rows(root: str, sql: str) -> list[tuple]:
+    return [tuple(r) for r in _connect(root).execute(sql).fetchall()]
+
+
+def duckdb_schema(root: str, sql: str) -> list[tuple[str, str]]:
+    """Column names and the matching Spark type names of the SQL's result."""
+    rel = _connect(root).sql(sql)
+    return [(n, SPARK_TYPE_OF.get(str(t), str(t))) for n, t in zip(rel.columns, rel.types)]
 
 
 def _norm(v):

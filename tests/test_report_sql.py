@@ -6,7 +6,7 @@ import pytest
 
 from dockpulse import reports
 from dockpulse.plans import sql
-from tests.compare import duckdb_rows, normalised, same_multiset
+from tests.compare import duckdb_rows, duckdb_schema, normalised, same_multiset
 
 # Reports whose order is not part of their definition.
 UNORDERED = {
@@ -21,7 +21,9 @@ UNORDERED = {
 @pytest.mark.parametrize("name", sql.names())
 def test_report_matches_its_sql(spark, data_dir, scale, name):
     root = os.path.join(data_dir, scale)
-    got = [tuple(r) for r in getattr(reports, name)(spark, root).collect()]
+    df = getattr(reports, name)(spark, root)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == duckdb_schema(root, sql.load(name))
+    got = [tuple(r) for r in df.collect()]
     expected = duckdb_rows(root, sql.load(name))
     ok, message = same_multiset(got, expected)
     assert ok, message
