@@ -183,3 +183,15 @@ def test_batch_table_keeps_a_committed_batch(spark, scratch):
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1, 0), ("b", 2, 1)]
     assert [tuple(r) for r in table.read(1, 1).collect()] == [("b", 2, 1)]
     assert table.read(5, 4).count() == 0
+
+
+def test_watermark_delay_keeps_rows_longer(spark, scratch):
+    row = lambda day, hour: ("0", "S", "x", "y", f"{day:02d}-05-2017 {hour:02d}:00:00", "0", "z", f"f{day}")
+    batches = [[row(1, 8)], [row(4, 8)], [row(2, 9), row(4, 9)], [row(3, 23)]]
+    land(f"{scratch}/landing", STATION_READINGS, batches)
+    jobs.event_time_rankings(spark, f"{scratch}/landing", f"{scratch}/job", "1 day", "1 day", "1 day")
+    late = [(r.batch_id, r.ts_text) for r in event_time.late_runouts(spark, f"{scratch}/job/late").collect()]
+    # watermark after batch 1 is 05-03 08:00: day 2 is closed, day 3 (batch 3) is not
+    assert late == [(2, "02-05-2017 09:00:00")]
+    closed = [(r.window_start.day, r.runouts) for r in event_time.closed_windows(spark, f"{scratch}/job/windows").collect()]
+    assert closed == [(1, 1)]
