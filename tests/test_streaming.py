@@ -195,3 +195,13 @@ def test_watermark_delay_keeps_rows_longer(spark, scratch):
     assert late == [(2, "02-05-2017 09:00:00")]
     closed = [(r.window_start.day, r.runouts) for r in event_time.closed_windows(spark, f"{scratch}/job/windows").collect()]
     assert closed == [(1, 1)]
+
+
+def test_station_count_has_a_row_for_every_batch(spark, scratch):
+    quiet = [("0", "S", "x", "y", "01-05-2017 08:00:00", "3", "z", "f0")]
+    batches = [quiet, [], reading_batches()[0]]
+    land(f"{scratch}/landing", STATION_READINGS, batches)
+    run = jobs.runout_rankings(spark, f"{scratch}/landing", f"{scratch}/job", window=None)
+    counts = [tuple(r) for r in windows.running_key_count(run.handler, spark).collect()]
+    assert counts == [(0, 0, 0), (1, 0, 0), (2, 2, 7)]
+    assert by_batch(windows.running_ranking(run.handler, spark)) == {2: [("King's Quay", 6), ("Mill Road", 1)]}
