@@ -10,6 +10,7 @@ partition column, and a range of batch ids reads only its folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +28,15 @@ class BatchTable:
         return f"{self.path}/batch_id={batch_id}"
 
     def committed(self, batch_id: int) -> bool:
-        """Whether batch ``batch_id`` has been written completely."""
-        jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self._batch_path(batch_id)}/_SUCCESS")
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        """Whether batch ``batch_id`` has been written completely (its ``_SUCCESS`` marker exists).
+
+        Resolving a path checks that it exists without running a job.
+        """
+        try:
+            self.spark.read.text(f"{self._batch_path(batch_id)}/_SUCCESS")
+        except AnalysisException:
+            return False
+        return True
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write batch ``batch_id`` unless it is already committed; ``df`` has the table's columns."""
