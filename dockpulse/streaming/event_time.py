@@ -144,7 +144,8 @@ class LateRunoutLog:
         latest_t.write(spark.createDataFrame([(latest,)], WATERMARK), batch_id)
 
         if previous_latest is None:
-            late = runouts.limit(0)
+            # no watermark yet (first batch, or no run-out so far): nothing is late
+            late = runouts.where(F.lit(False))
         else:
             watermark = previous_latest - self.delay
             last_window_end = (
