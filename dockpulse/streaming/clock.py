@@ -34,11 +34,12 @@ def clock_tick_windows(per_file: DataFrame, tick: str, window: int = 2, slide: i
     )
     first_tick, last_tick = counts.agg(F.min("tick"), F.max("tick")).first()
     if first_tick is None:
-        return counts.select(
+        # no file at all: no tick ever emits
+        return counts.where(F.lit(False)).select(
             F.lit(None).cast("bigint").alias("batch_id"),
             F.lit(None).cast("timestamp").alias("tick_start"),
             "station", "runouts",
-        ).limit(0)
+        )
     last_emit = last_tick + window
     in_window = (
         counts.select(
