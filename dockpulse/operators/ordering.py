@@ -1,4 +1,4 @@
-"""Positions in a global order."""
+"""Positions in a global order, computed without a single-task sort."""
 
 from __future__ import annotations
 
@@ -11,10 +11,24 @@ from pyspark.sql import functions as F
 def number_in_order(
     df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 0
 ) -> DataFrame:
-    """Add the row's position in the total order ``order``, counting from ``start``.
+    """Add each row's position in the total order ``order``, counting from ``start``.
 
-    Meant for metadata-sized frames such as one row per delivered file: the
-    numbering is one sorted pass in a single task.
+    Rows are range-partitioned by ``order`` (partition i holds only rows that
+    sort before those of partition i + 1), numbered within their partition,
+    and shifted by the row count of all earlier partitions.  The offsets form
+    a table with one row per partition, small enough to broadcast by
+    construction.  ``order`` must be total, so that recomputing a partition
+    gives the same numbers.
     """
-    w = Window.orderBy(*order)
-    return df.withColumn(name, (F.row_number().over(w) - F.lit(1) + F.lit(start)).cast("bigint"))
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    within = Window.partitionBy("_range").orderBy(*order)
+    numbered = ranged.withColumn("_within", F.row_number().over(within))
+    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.col("_within") - F.lit(1) + F.lit(start)
+    return (
+        numbered.join(F.broadcast(offsets), "_range")
+        .withColumn(name, position.cast("bigint"))
+        .drop("_range", "_within", "_offset")
+    )
