@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dockpulse.functions.readings import is_runout, weekday_hour_slot
 from dockpulse.plans.stations import timed_runouts as timed_station_runouts
@@ -62,7 +63,7 @@ class StreamRun:
 def _run(
     spark: SparkSession,
     landing_dir: str,
-    schema,
+    schema: StructType,
     handler: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     trigger: dict | None,
