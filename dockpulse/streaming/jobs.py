@@ -148,13 +148,16 @@ def event_time_rankings(
     )
     with session_conf(spark, event_time.SINGLE_WATERMARK_CONF):
         windows = writer.start()
-    if trig == DRAIN_TRIGGER:
-        drain(windows)
-    late = _run(
-        spark, landing_dir, STATION_READINGS,
+    late = start_batches(
+        file_stream(spark, landing_dir, STATION_READINGS),
         event_time.LateRunoutLog(f"{work_dir}/late-state", f"{work_dir}/late", length, slide, delay),
-        f"{work_dir}/checkpoint-late", trig,
+        f"{work_dir}/checkpoint-late",
+        trig,
     )
+    if trig == DRAIN_TRIGGER:
+        # the two queries are independent; let them run side by side
+        drain(windows)
+        drain(late)
     return StreamRun(work_dir, [windows, late])
 
 
