@@ -50,3 +50,22 @@ def test_episode_window_runs_on_minute_groups(spark, data_dir):
     window_at = text.index("Window [")
     # the ordered window sits above the per-minute aggregate, not on raw rows
     assert "HashAggregate" in text[window_at:]
+
+
+# Reports that write files before returning are left out.  Those joining file
+# metadata read a second table; numbering files by arrival reads the (small)
+# file table twice, once for partition sizes and once for the rows.
+WRITES = {"reading_ingest", "page_view_ingest", "top_page_map_reduce_job", "delimited_export"}
+EXPECTED_SCANS = {"late_readings": 2, "stream_batches": 2, "runouts_per_file": 3}
+SCANNED = [
+    name for name in dir(reports)
+    if not name.startswith("_") and callable(getattr(reports, name))
+    and getattr(getattr(reports, name), "__module__", "") == reports.__name__ and name not in WRITES
+]
+
+
+@pytest.mark.parametrize("name", SCANNED)
+def test_each_table_is_scanned_once(spark, data_dir, name):
+    df = getattr(reports, name)(spark, os.path.join(data_dir, "sf0.001"))
+    scans = df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    assert scans == EXPECTED_SCANS.get(name, 1)
