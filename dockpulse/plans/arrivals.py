@@ -27,16 +27,34 @@ def stream_batches(landing_files: DataFrame, feed: str) -> DataFrame:
 
 
 def late_readings(readings: DataFrame, landing_files: DataFrame) -> DataFrame:
-    """Readings whose own date is before the day of the file they arrived in."""
-    files = bounded_broadcast(landing_files.select("file_name", "covers_day"))
-    timed = keep_not_null(
-        with_reading_time(readings.select("file_name", "station", "ts_text"), "ts_text", "ts"), "ts"
+    """Readings whose own date is before the day of the file they arrived in.
+
+    Most readings sit in their own day's file; a cheap prefix test on the
+    time text (the file's day, padded or not) sets those aside, so only the
+    few others have their time parsed.  The two day prefixes are computed
+    once per file, on the small side of the join.
+    """
+    files = bounded_broadcast(
+        landing_files.select(
+            "file_name",
+            "covers_day",
+            F.concat(F.date_format("covers_day", "dd-MM-yyyy"), F.lit(" ")).alias("_padded_day"),
+            F.concat(F.date_format("covers_day", "d-M-yyyy"), F.lit(" ")).alias("_plain_day"),
+        )
+    )
+    on_file_day = F.col("ts_text").startswith(F.col("_padded_day")) | F.col("ts_text").startswith(
+        F.col("_plain_day")
     )
+    candidates = (
+        readings.select("file_name", "station", "ts_text")
+        .join(files, "file_name")
+        .where(~on_file_day)
+        .drop("_padded_day", "_plain_day")
+    )
+    timed = keep_not_null(with_reading_time(candidates, "ts_text", "ts"), "ts")
     days_late = F.datediff(F.col("covers_day"), F.to_date("ts"))
-    return (
-        timed.join(files, "file_name")
-        .where(days_late >= 1)
-        .select("file_name", "covers_day", "station", "ts_text", days_late.cast("int").alias("days_late"))
+    return timed.where(days_late >= 1).select(
+        "file_name", "covers_day", "station", "ts_text", days_late.cast("int").alias("days_late")
     )
 
 
