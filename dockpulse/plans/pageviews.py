@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.pageviews import project_language
@@ -43,6 +43,24 @@ def top_pages_head(views: DataFrame, n: int = 10) -> DataFrame:
     return top_page(views).limit(n)
 
 
+def top_pages_per_group(views: DataFrame, k: int = 3) -> DataFrame:
+    """Per project and language, its first ``k`` records by views (ties by page).
+
+    Records are kept whole: two records of the same page are two rows and
+    both can place.  ``rank`` is 1 for the winner.  ``row_number() <= k`` is
+    planned with a WindowGroupLimit on both sides of the shuffle, so each task
+    forwards at most ``k`` records per group.
+    """
+    w = Window.partitionBy(*GROUP).orderBy(F.col("views").desc(), F.col("page").asc())
+    ranked = views.where(F.col("views").isNotNull()).withColumn("rank", F.row_number().over(w))
+    return (
+        ranked.where(F.col("rank") <= F.lit(k))
+        .select("project", "language", project_language().alias("project_language"),
+                F.col("rank").cast("int").alias("rank"), "page", "views")
+        .orderBy("project", "language", "rank")
+    )
+
+
 def last_record_per_page(views: DataFrame, keys: Sequence[str] = ("file_name", "page")) -> DataFrame:
     """Last-write-wins: per file and title, the record with the largest ``seq``."""
     return last_per_key(views, list(keys), "seq").select(

@@ -172,6 +172,10 @@ def top_pages_head(spark: SparkSession, root: str) -> DataFrame:
     return pageviews.top_pages_head(_views(spark, root), 10)
 
 
+def top_pages_per_group(spark: SparkSession, root: str) -> DataFrame:
+    return pageviews.top_pages_per_group(_views(spark, root), 3)
+
+
 def last_record_per_page(spark: SparkSession, root: str) -> DataFrame:
     return pageviews.last_record_per_page(_views(spark, root))
 

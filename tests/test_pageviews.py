@@ -65,3 +65,21 @@ def test_per_project_ties(spark):
     ]
     got = rows(pageviews.top_page_per_project(spark.createDataFrame(data, PAGE_VIEWS)))
     assert got == [("wiki", "de", "P", 10)]
+
+
+def test_top_pages_per_group_keeps_records_whole(spark):
+    data = [
+        ("wiki", "A", "en", 5, "f", 1),
+        ("wiki", "A", "en", 5, "f", 2),
+        ("wiki", "B", "en", 7, "f", 3),
+        ("wiki", "C", "en", 1, "f", 4),
+        ("wiki", "D", "en", None, "f", 5),
+        ("news", "Z", "en", 2, "f", 6),
+    ]
+    got = rows(pageviews.top_pages_per_group(spark.createDataFrame(data, PAGE_VIEWS), 3))
+    assert got == [
+        ("news", "en", "news_en", 1, "Z", 2),
+        ("wiki", "en", "wiki_en", 1, "B", 7),
+        ("wiki", "en", "wiki_en", 2, "A", 5),
+        ("wiki", "en", "wiki_en", 3, "A", 5),
+    ]
