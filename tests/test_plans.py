@@ -11,17 +11,8 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-ALL_REPORTS = [
-    "runouts_by_station", "weekday_hour_profile", "runout_episodes_all", "runout_gaps",
-    "top_page", "top_page_last_record", "distinct_pages_per_group", "runout_ranking_job",
-    "top_page_job", "late_readings", "approx_episode_length_quantiles",
-]
 
 
-@pytest.mark.parametrize("name", ALL_REPORTS)
-def test_no_python_evaluation(spark, data_dir, name):
-    text = plan(getattr(reports, name)(spark, os.path.join(data_dir, "sf0.001")))
-    assert "Python" not in text and "ArrowEval" not in text
 
 
 def test_runout_filter_and_pruning_reach_the_scan(spark, data_dir):
@@ -65,7 +56,8 @@ SCANNED = [
 
 
 @pytest.mark.parametrize("name", SCANNED)
-def test_each_table_is_scanned_once(spark, data_dir, name):
+def test_each_table_is_scanned_once_without_python(spark, data_dir, name):
     df = getattr(reports, name)(spark, os.path.join(data_dir, "sf0.001"))
-    scans = df._jdf.queryExecution().executedPlan().toString().count("FileScan")
-    assert scans == EXPECTED_SCANS.get(name, 1)
+    text = plan(df)
+    assert text.count("FileScan") == EXPECTED_SCANS.get(name, 1)
+    assert "Python" not in text and "ArrowEval" not in text
