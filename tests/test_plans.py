@@ -11,10 +11,6 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-
-
-
-
 def test_runout_filter_and_pruning_reach_the_scan(spark, data_dir):
     df = reports.runouts_by_station(spark, os.path.join(data_dir, "sf0.001"))
     df.collect()
