@@ -3,5 +3,6 @@
 Files are read one per trigger, so a micro-batch is one delivered file, in
 order of arrival (file modification time).  Results are written from
 ``foreachBatch`` into folders keyed by batch id; a batch replayed after a
-failure overwrites its own folder, so every batch lands exactly once.
+failure finds its committed folder and keeps it, so every batch lands
+exactly once.
 """
