@@ -45,172 +45,213 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
 # --- station run-outs ------------------------------------------------------
 
 def runouts_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """Stations ranked by run-out readings."""
     return stations.runouts_by_station(_readings(spark, root))
 
 
 def runout_station_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of stations with a run-out."""
     return stations.runout_station_count(_readings(spark, root))
 
 
 def station_runout_total(spark: SparkSession, root: str) -> DataFrame:
+    """Number of run-out readings."""
     return stations.station_runout_total(_readings(spark, root))
 
 
 def top_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stations with the most run-outs."""
     return stations.top_stations(_readings(spark, root), 10)
 
 
 def runout_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every run-out reading."""
     return stations.runout_readings(_readings(spark, root))
 
 
 def station_readings_for(spark: SparkSession, root: str) -> DataFrame:
+    """All readings of the hub station."""
     return stations.station_readings_for(_readings(spark, root), HUB_STATION)
 
 
 def selected_files_runouts(spark: SparkSession, root: str) -> DataFrame:
+    """Station ranking over the first week's reading files."""
     return stations.selected_files_runouts(_readings(spark, root), FIRST_WEEK_READING_FILES)
 
 
 def station_runout_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: readings, run-outs and run-out share."""
     return stations.station_runout_share(_readings(spark, root))
 
 
 def stations_without_runouts(spark: SparkSession, root: str) -> DataFrame:
+    """Stations that never ran out, with their reading count."""
     return stations.stations_without_runouts(_readings(spark, root))
 
 
 def unparsed_reading_times(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose time text does not parse."""
     return stations.unparsed_reading_times(_readings(spark, root))
 
 
 def runout_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Each parseable run-out with its weekday-and-hour slot."""
     return stations.runout_slots(_readings(spark, root))
 
 
 def runout_time_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Each parseable run-out with date, time of day and minute of day."""
     return stations.runout_time_parts(_readings(spark, root))
 
 
 def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The hub station's weekday-and-hour profile, unparseable times dropped."""
     return stations.weekday_hour_profile(_readings(spark, root), HUB_STATION, "drop")
 
 
 def weekday_hour_profile_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's weekday-and-hour profile."""
     return stations.weekday_hour_profile_all(_readings(spark, root))
 
 
 def network_weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    """All stations' run-outs per weekday-and-hour slot."""
     return stations.network_weekday_hour_profile(_readings(spark, root))
 
 
 def runouts_by_station_date(spark: SparkSession, root: str) -> DataFrame:
+    """Run-outs per station and reading date."""
     return stations.runouts_by_station_date(_readings(spark, root))
 
 
 def first_runout_per_station_day(spark: SparkSession, root: str) -> DataFrame:
+    """First run-out time and run-outs per station and date."""
     return stations.first_runout_per_station_day(_readings(spark, root))
 
 
 def runout_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """The hub station's run-out episodes (gap 5 minutes), unparseable times dropped."""
     return stations.runout_episodes(_readings(spark, root), HUB_STATION, 5, "drop")
 
 
 def runout_episodes_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every station's run-out episodes (gap 5 minutes)."""
     return stations.runout_episodes_all(_readings(spark, root))
 
 
 def runout_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes since the previous run-out of the station that day, per run-out."""
     return stations.runout_gaps(_readings(spark, root))
 
 
 def runout_episode_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Episode number (gap 5 minutes) of each run-out."""
     return stations.runout_episode_ids(_readings(spark, root))
 
 
 def longest_runout_episode(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's longest run-out episode."""
     return stations.longest_runout_episode(_readings(spark, root))
 
 
 def episode_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Every run-out episode with first and last time and length in minutes."""
     return stations.episode_durations(_readings(spark, root))
 
 
 def station_daily_runout_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and reading date: readings, run-outs and share."""
     return stations.station_daily_runout_share(_readings(spark, root))
 
 
 def episode_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Number of episodes of each length."""
     return stations.episode_length_histogram(_readings(spark, root))
 
 
 # --- estimates -------------------------------------------------------------
 
 def approx_runout_station_count(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated number of stations with a run-out."""
     return estimates.approx_runout_station_count(_readings(spark, root))
 
 
 def approx_distinct_pages_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct titles per project and language."""
     return estimates.approx_distinct_pages_per_group(_views(spark, root))
 
 
 def approx_episode_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of episode length."""
     return estimates.approx_episode_length_quantiles(_readings(spark, root))
 
 
 def approx_top_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations with at least 1% of all run-outs."""
     return estimates.approx_top_stations(_readings(spark, root))
 
 
 # --- page views ------------------------------------------------------------
 
 def top_page(spark: SparkSession, root: str) -> DataFrame:
+    """Top page per project and language, ranked by views."""
     return pageviews.top_page(_views(spark, root))
 
 
 def top_pages_head(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten rows of the top-page ranking."""
     return pageviews.top_pages_head(_views(spark, root), 10)
 
 
 def top_pages_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """The first three records per project and language."""
     return pageviews.top_pages_per_group(_views(spark, root), 3)
 
 
 def last_record_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """Per file and title, its last record."""
     return pageviews.last_record_per_page(_views(spark, root))
 
 
 def top_page_last_record(spark: SparkSession, root: str) -> DataFrame:
+    """Top page per group after keeping each file's last record of every title."""
     return pageviews.top_page_last_record(_views(spark, root))
 
 
 def top_page_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Top page per project and language within each file."""
     return pageviews.top_page_per_file(_views(spark, root))
 
 
 def top_page_win_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of files in which each page won its group."""
     return pageviews.top_page_win_counts(_views(spark, root))
 
 
 def distinct_pages_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """Records and exact distinct titles per project and language."""
     return pageviews.distinct_pages_per_group(_views(spark, root))
 
 
 def top_page_per_project(spark: SparkSession, root: str) -> DataFrame:
+    """Top page per project over all languages."""
     return pageviews.top_page_per_project(_views(spark, root))
 
 
 # --- raw lines: quarantine, ingest and end-to-end jobs ----------------------
 
 def malformed_reading_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw reading lines without exactly seven fields."""
     return readings_from_lines(read_table(spark, root, "reading_lines"), "drop").rejected
 
 
 def bad_view_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Raw page-view lines with a bad field count or views value, with the reason."""
     return page_views_from_lines(read_table(spark, root, "view_lines"), "drop").rejected
 
 
 def reading_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Loads raw reading lines into a table (and a quarantine); returns the table."""
     out = work_dir(spark, "reading-ingest")
     return ingest.ingest_readings(
         spark, read_table(spark, root, "reading_lines"), f"{out}/readings", f"{out}/quarantine"
@@ -218,6 +259,7 @@ def reading_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_view_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Loads raw page-view lines into a table (and a quarantine); returns the table."""
     out = work_dir(spark, "page-view-ingest")
     return ingest.ingest_page_views(
         spark, read_table(spark, root, "view_lines"), f"{out}/page_views", f"{out}/quarantine"
@@ -225,28 +267,34 @@ def page_view_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runout_ranking_job(spark: SparkSession, root: str) -> DataFrame:
+    """Station ranking from raw reading lines, malformed lines skipped."""
     return jobs.runout_ranking_job(read_table(spark, root, "reading_lines"), "drop").ranking
 
 
 def weekly_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hub station's profile from raw reading lines."""
     return jobs.weekly_profile_job(read_table(spark, root, "reading_lines"), HUB_STATION, "drop")
 
 
 def runout_episode_job(spark: SparkSession, root: str) -> DataFrame:
+    """The hub station's episodes from raw reading lines."""
     return jobs.runout_episode_job(read_table(spark, root, "reading_lines"), HUB_STATION, 5, "drop")
 
 
 def top_page_job(spark: SparkSession, root: str) -> DataFrame:
+    """Top page from raw page-view lines, invalid lines skipped."""
     return jobs.top_page_job(read_table(spark, root, "view_lines"), "drop")
 
 
 def top_page_map_reduce_job(spark: SparkSession, root: str) -> DataFrame:
+    """Two-step top page through written map output."""
     return jobs.top_page_map_reduce_job(
         spark, read_table(spark, root, "view_lines"), work_dir(spark, "top-page-map-reduce")
     )
 
 
 def delimited_export(spark: SparkSession, root: str) -> DataFrame:
+    """The top-page ranking written as tab-separated lines, read back."""
     out = work_dir(spark, "top-page-export")
     ranked = pageviews.top_page(_views(spark, root))
     write_delimited(ranked.select("project_language", "page", "views"), out)
@@ -256,12 +304,17 @@ def delimited_export(spark: SparkSession, root: str) -> DataFrame:
 # --- file arrival ----------------------------------------------------------
 
 def stream_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Batch number of each 'readings' file by arrival."""
     return arrivals.stream_batches(read_table(spark, root, "landing_files"), "readings")
 
 
 def late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings delivered in a file of a later day than their own."""
     return arrivals.late_readings(_readings(spark, root), read_table(spark, root, "landing_files"))
 
 
 def runouts_per_file(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals.runouts_per_file(_readings(spark, root), read_table(spark, root, "landing_files"))
+    """Run-outs per station and reading file, with the file's batch number."""
+    return arrivals.runouts_per_file(
+        _readings(spark, root), read_table(spark, root, "landing_files")
+    )
