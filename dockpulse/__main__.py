@@ -27,7 +27,8 @@ def report_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="dockpulse", description="Run a dockpulse report.")
-    parser.add_argument("report", choices=report_names())
+    names = report_names()
+    parser.add_argument("report", choices=names, metavar="REPORT", help="one of: " + ", ".join(names))
     parser.add_argument("root", help="folder holding the landed tables")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--output", help="new folder to write the result to")
