@@ -1,68 +1,47 @@
-"""Session-level helpers: recommended settings and the shared work folder."""
+"""Session-level helpers: the shared work folder and tables written to it."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings the jobs are tuned for.  AQE re-plans shuffles at run time
-# (coalescing small partitions, splitting skewed ones, broadcasting a join
-# side only once its real size is known).
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.ansi.enabled": "true",
-}
-
-
-def sizing_conf(
-    input_bytes: int,
-    split_bytes: int = 256 * 1024 * 1024,
-    bytes_per_shuffle_partition: int = 1024 * 1024 * 1024,
-    max_shuffle_partitions: int = 50_000,
-) -> dict[str, str]:
-    """Scan and shuffle settings for jobs reading about ``input_bytes``.
-
-    Scans are cut into ``split_bytes`` splits.  The initial shuffle partition
-    count assumes a shuffle as large as the input (a join of raw rows) at
-    ``bytes_per_shuffle_partition`` each; the reports mostly shuffle
-    pre-aggregated rows, and AQE coalesces the small partitions that leaves,
-    to about a quarter of a split each.
-    """
-    partitions = -(-input_bytes // bytes_per_shuffle_partition)
-    partitions = min(max(partitions, 200), max_shuffle_partitions)
-    return {
-        "spark.sql.files.maxPartitionBytes": str(split_bytes),
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes // 4),
-    }
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime SQL options the jobs are tuned for on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set by the deployment and lives on shared storage.
-    When it is unset (a local session, tests) a folder is created and set, so
-    that later calls in the same session agree.
+    On a cluster the deployment sets it to storage that every executor reaches;
+    without it a job stops here, since executors would write to their own
+    disks.  In a local session (tests, a laptop) an unset folder is created
+    and set, so that later calls in the same session agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not _is_local(spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="dockpulse-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def _is_local(master: str) -> bool:
+    """Whether driver and executors are one process (``local-cluster`` is not)."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and return it as read from there.
+
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

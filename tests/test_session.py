@@ -1,4 +1,16 @@
-from dockpulse.session import checkpoint_root, work_dir
+from types import SimpleNamespace
+
+import pytest
+
+from dockpulse.session import checkpoint_root, saved, work_dir
+
+
+def _session(master, folder=None):
+    """A stand-in with the settings that ``checkpoint_root`` reads."""
+    values = {"spark.checkpoint.dir": folder} if folder else {}
+    conf = SimpleNamespace(get=lambda key, default=None: values.get(key, default), set=values.__setitem__)
+    context = SimpleNamespace(master=master, getConf=lambda: SimpleNamespace(get=lambda key, default=None: default))
+    return SimpleNamespace(conf=conf, sparkContext=context)
 
 
 def test_work_dirs_are_new_and_under_the_checkpoint_root(spark):
@@ -8,12 +20,16 @@ def test_work_dirs_are_new_and_under_the_checkpoint_root(spark):
     assert a != b and a.startswith(root + "/job-") and b.startswith(root + "/job-")
 
 
-def test_sizing_conf_scales_with_input():
-    from dockpulse.session import sizing_conf
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    local = _session("local[2]")
+    assert checkpoint_root(local) == checkpoint_root(local)
+    for master in ("spark://host:7077", "yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            checkpoint_root(_session(master))
+        assert checkpoint_root(_session(master, "s3a://work/")) == "s3a://work"
+
 
-    small = sizing_conf(10 * 1024**3)
-    assert small["spark.sql.shuffle.partitions"] == "200"
-    large = sizing_conf(100 * 1024**4)
-    assert large["spark.sql.shuffle.partitions"] == "50000"
-    assert int(large["spark.sql.files.maxPartitionBytes"]) == 256 * 1024**2
-    assert sizing_conf(1000 * 1024**3)["spark.sql.shuffle.partitions"] == "1000"
+def test_saved_tables_read_back_whole(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None)], "n int, t string")
+    again = saved(df, "pairs")
+    assert again.schema == df.schema and sorted(again.collect()) == sorted(df.collect())
