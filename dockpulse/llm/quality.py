@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from dockpulse.llm.words import mix, slices, word_hashes, words
 
-LABELLERS = ("symbols", "capitals", "repeats", "separators", "sentences", "word_length", "commas")
+LABELLERS = ("symbols", "capitals", "repeats", "separators", "sentences", "plain_words", "variety")
 FEATURES = 1 << 14
 _SHAPE = bytes.maketrans(
     bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)) + b"123456789",
     b"A" * 26 + b"a" * 26 + b"a" * 128 + b"0" * 9,
 )
-_VOTES = "votes string"
+_PLAIN_WORD = re.compile(rb"(?<!\S)[^\W_]*[A-Za-z\x80-\xff]+[,.;:]?(?!\S)")
 
 
 def _share(low: float, high: float, value: float) -> int:
@@ -48,16 +48,16 @@ def label_votes(text: str | None) -> list[int]:
     repeats = float((hashes[1:] == hashes[:-1]).mean()) if n > 1 else 0.0
     alone = sum(len(w) == 1 and not w.isalnum() for w in found) / n
     ends = len(re.findall(rb"[a-z\x80-\xff][.!?](?:\s|$)", raw)) / n
-    length = len(text) / n
-    commas = raw.count(b",") + raw.count(b".")
+    plain = len(_PLAIN_WORD.findall(raw)) / n
+    variety = len(np.unique(hashes)) / n
     return [
         _share(0.02, 0.2, symbols / n),
         _share(0.1, 0.4, capitals / max(1, letters)),
         _share(0.01, 0.1, repeats),
         _share(0.01, 0.15, alone),
         _share(-0.02, 0.0, -ends) if n > 30 else 2,
-        1 if 3.5 <= length <= 9 else 0 if not 2.5 <= length <= 14 else 2,
-        _share(0.3, 0.6, commas / n) if commas else 2,
+        _share(0.2, 0.4, 1 - plain),
+        _share(-0.4, -0.2, -variety) if n > 30 else 2,
     ]
 
 
@@ -65,19 +65,20 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) ->
     """How likely documents with each vote pattern are good.
 
     ``votes`` has a row per pattern and ``counts`` its number of documents.
-    Each labeller has, for good and for bad documents, its own chance of each
-    vote; these and the share of good documents are estimated in turn with the
-    patterns' likelihoods, from a majority vote on.
+    Each labeller has, for good and for bad documents, its own chance of voting
+    bad; having no opinion says nothing.  These chances and the share of good documents are estimated in turn with the
+    patterns' likelihoods.  Each labeller knows one kind of fault, and few texts
+    have several, so a majority would excuse them all: at first every bad vote
+    makes a document three times less likely to be good.
     """
-    good = (votes == 1).sum(1) + 0.5
-    chance = good / (good + (votes == 0).sum(1) + 0.5)
+    chance = 0.9 / 3.0 ** (votes == 0).sum(1)
     for _ in range(rounds):
         logs = []
         for part in (counts * (1 - chance), counts * chance):
             log = np.log(part.sum() + 1)
             for column in votes.T:
-                given = np.bincount(column, part, minlength=3) + 1.0
-                log = log + np.log(given / given.sum())[column]
+                given = np.bincount(column, part, minlength=3)[:2] + 1.0
+                log = log + np.append(np.log(given / given.sum()), 0)[column]
             logs.append(log)
         chance = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
     return chance
@@ -152,7 +153,7 @@ def train_quality_model(docs: DataFrame, train_rows: int = 4000) -> QualityModel
             votes = ["".join(map(str, label_votes(t))) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(votes, pa.string())], ["votes"])
 
-    patterns = docs.select("text").mapInArrow(vote, _VOTES).groupBy("votes").count().collect()
+    patterns = docs.select("text").mapInArrow(vote, "votes string").groupBy("votes").count().collect()
     if not patterns:
         return QualityModel(np.zeros(FEATURES + 1))
     patterns.sort()
