@@ -12,14 +12,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
-import numpy as np
-
-_PIECE = re.compile(
-    rb"[\t-\r ]*[A-Za-z]+(?=[\t-\r !#$%&*+,./:;=?@|~-])|[\t-\r ]*[^\t-\r ]+|[\t-\r ]+"
-)
+_ENDS = rb"(?=[\t-\r !#$%&*+,./:;=?@|~-])"
+_PIECE = re.compile(rb"[\t-\r ]*[A-Za-z]+" + _ENDS + rb"|[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
+_FOLDED_PIECE = re.compile(rb"[a-z]+" + _ENDS + rb"|[^\t-\r ]+")
 _OTHER_SPACE = re.compile(r"[^\S\t-\r ]")
 
 
@@ -27,32 +25,35 @@ class PieceEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library."""
 
     def __init__(self, path: str, most_pieces: int = 500_000):
-        """``most_pieces`` bounds the lookup table, which is emptied when full."""
+        """``most_pieces`` bounds the lookup table; the first ones stay, since common pieces come early."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._folds = self._encode([" Ab\tC"]) == self._encode(["ab c"])  # case and white space don't matter
         self._most = most_pieces
         self._known: dict[bytes, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _pieces(self, text: str) -> list[bytes]:
+        data = text.encode()
+        return _FOLDED_PIECE.findall(data.lower()) if self._folds else _PIECE.findall(data)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        cut = [
-            None if text and _OTHER_SPACE.search(text) else _PIECE.findall((text or "").encode())
-            for text in texts
-        ]
-        if len(self._known) > self._most:
-            self._known.clear()
-        new = list(set(chain.from_iterable(filter(None, cut))).difference(self._known))
+        cut = [None if text and _OTHER_SPACE.search(text) else self._pieces(text or "") for text in texts]
+        new = list(set().union(*filter(None, cut)).difference(self._known))
         self._known.update(zip(new, self._encode([piece.decode() for piece in new])))
-        return [
+        out = [
             self._encode([text])[0] if pieces is None else b"".join(map(self._known.__getitem__, pieces))
             for text, pieces in zip(texts, cut)
         ]
+        for piece in new[max(0, len(new) - (len(self._known) - self._most)) :]:
+            del self._known[piece]
+        return out
 
 
 @lru_cache(maxsize=2)
