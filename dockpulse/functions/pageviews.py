@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A views count as written in a dump line: optional '-' then decimal digits.
-INT_TEXT_SHAPE = r"^-?[0-9]+$"
+INT_TEXT_SHAPE = r"^-?[0-9]+\z"
 
 
 def project_language(project: str = "project", language: str = "language") -> Column:

@@ -19,7 +19,7 @@ WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 
 # Shape of a reading time: day-month-year hour:minute:second, fields padded or
 # not, four-digit year, nothing before or after.
-READING_TIME_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+READING_TIME_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def _col(c: str | Column) -> Column:

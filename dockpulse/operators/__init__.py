@@ -1,7 +1,6 @@
 """Generic DataFrame operators used by the station and page-view reports."""
 
 from dockpulse.operators.aggregate import (
-    bounded_broadcast,
     count_by,
     last_per_key,
     max_per_group,
@@ -17,7 +16,6 @@ from dockpulse.operators.episodes import (
 from dockpulse.operators.ordering import number_in_order
 
 __all__ = [
-    "bounded_broadcast",
     "count_by",
     "episode_rows",
     "last_per_key",

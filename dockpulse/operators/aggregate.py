@@ -34,19 +34,12 @@ def max_per_group(
 ) -> DataFrame:
     """Per group of ``keys``: the largest ``value``, ties to the smallest ``ties``.
 
-    Returns ``keys``, ``ties`` and ``value``.  Rows equal in ``keys`` and
-    ``ties`` can only win with their largest value, so they are first
-    collapsed by a hash aggregate (partial on the map side, no sort), and the
-    first row per group is then taken from what is left.  Null values never
-    win.
+    Returns ``keys``, ``ties`` and ``value``.  Each task forwards one row per
+    group, so the shuffle stays small however many values ``ties`` has.  Null
+    values never win.
     """
-    best = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, *ties)
-        .agg(F.max(value).alias(value))
-    )
     order = [F.col(value).desc(), *[F.col(c).asc() for c in ties]]
-    return top_per_group(best, keys, order)
+    return top_per_group(df.where(F.col(value).isNotNull()).select(*keys, *ties, value), keys, order)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -65,14 +58,3 @@ def share_of_total(
     """
     w = Window.partitionBy(*within) if within else Window.partitionBy()
     return df.withColumn(name, (F.col(value) / F.sum(value).over(w)) * F.lit(100))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast hint for ``df`` only after checking it has at most ``max_rows`` rows.
-
-    Counting is one cheap job on a small (metadata) table.  Beyond the bound
-    the frame is returned as is and Spark plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -9,26 +9,21 @@ from pyspark.sql import functions as F
 
 
 def number_in_order(
-    df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 0
+    df: DataFrame, order: Sequence[Column], part: Column, name: str = "position", start: int = 0
 ) -> DataFrame:
     """Add each row's position in the total order ``order``, counting from ``start``.
 
-    Rows are range-partitioned by ``order`` (partition i holds only rows that
-    sort before those of partition i + 1), numbered within their partition,
-    and shifted by the row count of all earlier partitions.  The offsets form
-    a table with one row per partition, small enough to broadcast by
-    construction.  ``order`` must be total, so that recomputing a partition
-    gives the same numbers.
+    ``part`` cuts the order into stretches, such as the day of a time: rows
+    with a smaller ``part`` must sort before those with a larger one.  Rows
+    are numbered within their part and shifted by the row count of all earlier
+    parts, a table with one row per part.  Both come from the rows' values, so
+    it doesn't matter how often or where they are computed.  ``part`` must not
+    be null.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    within = Window.partitionBy("_range").orderBy(*order)
-    numbered = ranged.withColumn("_within", F.row_number().over(within))
-    sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    position = F.col("_offset") + F.col("_within") - F.lit(1) + F.lit(start)
-    return (
-        numbered.join(F.broadcast(offsets), "_range")
-        .withColumn(name, position.cast("bigint"))
-        .drop("_range", "_within", "_offset")
-    )
+    parted = df.withColumn("_part", part)
+    within = Window.partitionBy("_part").orderBy(*order)
+    sizes = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_offset") + F.row_number().over(within) - F.lit(1) + F.lit(start)
+    return parted.join(offsets, "_part").withColumn(name, position.cast("bigint")).drop("_part", "_offset")

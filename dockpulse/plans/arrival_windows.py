@@ -1,12 +1,11 @@
-"""Sliding run-out rankings on a clock, as a tick-driven stream emits them.
+"""Run-outs per station in sliding windows of the time at which files arrived.
 
-A clock-driven stream cuts a batch every tick whether or not a file arrived,
-so windows keep sliding, and drain to zero, while no file lands.  Given the
-run-outs per delivered file and each file's arrival time, this computes what
-such a stream shows at every tick: per station seen so far, its run-outs in
-the files that arrived during the last ``window`` ticks, every ``slide`` ticks,
-up to the first tick at which the last file has left the window (all zeros).  It is the processing-time
-counterpart of the batch-counted rankings in ``windows``.
+Per station seen so far, its run-outs in the files that arrived during the
+last ``window`` ticks, every ``slide`` ticks, up to the first tick at which
+the last file has left the window.  Ticks without a file count too, so quiet
+periods show as falling numbers, which the batch-counted windows of a file
+stream can't show.  The result has a row per station and tick: choose ticks
+of a length worth reading about, such as a day.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from dockpulse.streaming.event_time import interval_micros
 
 
-def clock_tick_windows(per_file: DataFrame, tick: str, window: int = 2, slide: int = 1) -> DataFrame:
+def arrival_windows(per_file: DataFrame, tick: str, window: int = 2, slide: int = 1) -> DataFrame:
     """``per_file`` has ``station, runouts, arrived_at``; returns per emitting tick
     ``batch_id`` (tick number from the first tick with a file), ``tick_start``,
     ``station`` and ``runouts`` (0 kept for stations seen earlier)."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockpulse.functions.readings import is_runout, keep_not_null, with_reading_time
-from dockpulse.operators.aggregate import bounded_broadcast, count_by
+from dockpulse.operators.aggregate import count_by
 from dockpulse.operators.ordering import number_in_order
 
 FEEDS = ("readings", "readings_raw", "views", "views_raw")
@@ -22,7 +22,7 @@ def stream_batches(landing_files: DataFrame, feed: str) -> DataFrame:
         raise ValueError(f"feed must be one of {FEEDS}, not {feed!r}")
     files = landing_files.where(F.col("feed") == F.lit(feed)).select("file_name", "arrived_at")
     return number_in_order(
-        files, [F.col("arrived_at").asc(), F.col("file_name").asc()], "batch_id"
+        files, [F.col("arrived_at").asc(), F.col("file_name").asc()], F.to_date("arrived_at"), "batch_id"
     ).orderBy("batch_id")
 
 
@@ -34,13 +34,11 @@ def late_readings(readings: DataFrame, landing_files: DataFrame) -> DataFrame:
     few others have their time parsed.  The two day prefixes are computed
     once per file, on the small side of the join.
     """
-    files = bounded_broadcast(
-        landing_files.select(
-            "file_name",
-            "covers_day",
-            F.concat(F.date_format("covers_day", "dd-MM-yyyy"), F.lit(" ")).alias("_padded_day"),
-            F.concat(F.date_format("covers_day", "d-M-yyyy"), F.lit(" ")).alias("_plain_day"),
-        )
+    files = landing_files.select(
+        "file_name",
+        "covers_day",
+        F.concat(F.date_format("covers_day", "dd-MM-yyyy"), F.lit(" ")).alias("_padded_day"),
+        F.concat(F.date_format("covers_day", "d-M-yyyy"), F.lit(" ")).alias("_plain_day"),
     )
     on_file_day = F.col("ts_text").startswith(F.col("_padded_day")) | F.col("ts_text").startswith(
         F.col("_plain_day")
@@ -61,7 +59,7 @@ def late_readings(readings: DataFrame, landing_files: DataFrame) -> DataFrame:
 def runouts_per_file(readings: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Run-outs per station and reading file, with the file's batch number."""
     counts = count_by(readings.where(is_runout()), ["file_name", "station"], "runouts")
-    batches = bounded_broadcast(stream_batches(landing_files, "readings").select("file_name", "batch_id"))
+    batches = stream_batches(landing_files, "readings").select("file_name", "batch_id")
     return (
         counts.join(batches, "file_name")
         .select("file_name", "batch_id", "station", "runouts")

@@ -1,18 +1,17 @@
 """Approximate reports for inputs where exact answers cost too much.
 
 Each one uses Spark's built-in sketches, merged partially on the map side:
-HyperLogLog++ for distinct counts and the Greenwald-Khanna style summary of
-``percentile_approx`` for quantiles.
+HyperLogLog++ for distinct counts, the Greenwald-Khanna style summary of
+``percentile_approx`` for quantiles and frequent items for heavy hitters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockpulse.operators.aggregate import count_by
 from dockpulse.plans import stations
 
 # Relative standard deviation of the HyperLogLog++ sketches (1% gives a
@@ -65,20 +64,21 @@ def approx_episode_length_quantiles(
     )
 
 
-def approx_top_stations(readings: DataFrame, share: float = 0.01) -> DataFrame:
-    """Stations holding at least ``share`` of all run-outs, with their counts.
+def approx_top_stations(readings: DataFrame, share: float = 0.01, tracked: int = 16_384) -> DataFrame:
+    """Stations holding at least ``share`` of all run-outs, with estimated counts.
 
-    The per-station counts come from a partial aggregate whose state is one
-    counter per station per task, so memory is bounded by the number of
-    stations, not by rows; the counts are exact, well within the allowed
-    error.  The total is summed over the per-station counts (one row per
-    station), not over the raw rows again.
+    One aggregate keeps a frequent-items sketch of at most ``tracked``
+    stations and the total, so memory doesn't grow with the number of
+    stations.  Estimates are never too low, and too high by at most about
+    5 / ``tracked`` of the total.
     """
-    counts = count_by(stations.runout_readings(readings), ["station"], "runouts")
-    total = F.sum("runouts").over(Window.partitionBy())
+    most = int(2 / share) + 1
+    found = stations.runout_readings(readings).agg(
+        F.expr(f"approx_top_k(station, {most}, {max(tracked, most)})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
     return (
-        counts.withColumn("total", total)
-        .where(F.col("runouts") >= F.col("total") * F.lit(share))
-        .select("station", "runouts")
+        found.select("total", F.inline("top"))
+        .where(F.col("count") >= F.col("total") * F.lit(share))
+        .select(F.col("item").alias("station"), F.col("count").alias("runouts"))
         .orderBy(F.col("runouts").desc(), F.col("station").asc())
     )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.plans import pageviews, stations
-from dockpulse.sinks.delimited import write_delimited
+from dockpulse.sinks.delimited import read_lines, write_delimited
 from dockpulse.sources.lines import page_views_from_lines, readings_from_lines
+from dockpulse.sources.text import read_text_lines
 
 
 class RunoutRanking(NamedTuple):
@@ -58,35 +59,27 @@ def top_page_job(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
 def map_last_records(lines: DataFrame, map_dir: str) -> None:
     """Map step: per file, keep each title's last valid line; write key/value text.
 
-    Output lines are ``page <TAB> project;language;views`` in one folder per
-    source file.  Invalid lines are skipped.
+    Output lines are ``page <TAB> views;project;language``.  Invalid lines are skipped.
     """
     records = page_views_from_lines(lines, "drop").rows
+    value = F.concat_ws(";", F.col("views").cast("string"), "project", "language")
     last = pageviews.last_record_per_page(records)
-    value = F.concat_ws(";", "project", "language", F.col("views").cast("string"))
-    (
-        last.select("file_name", F.concat_ws("\t", "page", value).alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy("file_name")
-        .text(map_dir)
-    )
+    last.select(F.concat_ws("\t", "page", value).alias("value")).write.mode("errorifexists").text(map_dir)
 
 
 def reduce_top_pages(spark: SparkSession, map_dir: str) -> DataFrame:
     """Reduce step: read only the map output and pick each group's top page.
 
-    The title is everything before the last tab, so a title may itself hold a
-    tab; the value's fields hold no ';' since they come from valid lines.
+    Fields of valid lines hold no ';', and views are digits, so the last tab
+    before the first ';' ends the title, whatever other characters it holds.
     """
-    kv = spark.read.text(map_dir).select(
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias("page"),
-        F.split(F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2), ";", -1).alias("v"),
-    )
-    records = kv.select(
-        F.get("v", 0).alias("project"),
-        "page",
-        F.get("v", 1).alias("language"),
-        F.get("v", 2).cast("bigint").alias("views"),
+    fields = F.split("line", ";", -1)
+    views = F.substring_index(F.get(fields, 0), "\t", -1)
+    records = read_lines(spark, map_dir).select(
+        F.get(fields, 1).alias("project"),
+        F.substr(F.get(fields, 0), F.lit(1), F.length(F.get(fields, 0)) - F.length(views) - 1).alias("page"),
+        F.get(fields, 2).alias("language"),
+        views.cast("bigint").alias("views"),
     )
     return pageviews.top_page(records)
 
@@ -103,3 +96,25 @@ def top_page_map_reduce_job(
     ranked = reduce_top_pages(spark, map_dir)
     write_delimited(ranked.select("project_language", "page", "views"), f"{work_dir}/result")
     return ranked
+
+
+def top_page_folder_job(spark: SparkSession, folder: str, work_dir: str) -> DataFrame:
+    """Top pages of a folder of page-view text files, found directly and by map and reduce.
+
+    Per project and language with a valid line: the record with the most views
+    (``page``, ``views``), the winner once only each title's last line per file
+    counts (``reduced_page``, ``reduced_views``; null if none is left), and
+    whether the two agree (``same``).  The map output goes to ``{work_dir}/map``.
+    """
+    lines = read_text_lines(spark, folder)
+    map_last_records(lines, f"{work_dir}/map")
+    reduced = reduce_top_pages(spark, f"{work_dir}/map").select(
+        "project", "language", F.col("page").alias("reduced_page"), F.col("views").alias("reduced_views")
+    )
+    same = F.col("page").eqNullSafe(F.col("reduced_page")) & F.col("views").eqNullSafe(F.col("reduced_views"))
+    return (
+        top_page_job(lines, "drop")
+        .join(reduced, ["project", "language"], "left")
+        .select("project", "language", "page", "views", "reduced_page", "reduced_views", same.alias("same"))
+        .orderBy(F.col("views").desc(), "project", "language")
+    )

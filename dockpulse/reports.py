@@ -3,7 +3,8 @@
 Every function takes ``(spark, root)`` where ``root`` holds the tables as
 ``{root}/{table}.parquet`` (see ``dockpulse.sources.tables``), runs one report
 with its default parameters and returns the result DataFrame unevaluated.
-Reports that write files put them in a new folder under the session's
+Some take parameters, such as a station.  With ``text``, ``root`` is instead a
+folder of text files holding the raw lines.  Reports that write files put them in a new folder under the session's
 checkpoint root (``spark.checkpoint.dir``).
 """
 
@@ -16,6 +17,7 @@ from dockpulse.session import work_dir
 from dockpulse.sinks.delimited import read_lines, write_delimited
 from dockpulse.sources.lines import page_views_from_lines, readings_from_lines
 from dockpulse.sources.tables import read_table
+from dockpulse.sources.text import read_text_lines
 
 # Station used by the one-station reports: the network's central hub.
 HUB_STATION = "Central Plaza"
@@ -42,6 +44,10 @@ def _views(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "page_views")
 
 
+def _lines(spark: SparkSession, root: str, table: str, text: bool) -> DataFrame:
+    return read_text_lines(spark, root) if text else read_table(spark, root, table)
+
+
 # --- station run-outs ------------------------------------------------------
 
 def runouts_by_station(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +75,9 @@ def runout_readings(spark: SparkSession, root: str) -> DataFrame:
     return stations.runout_readings(_readings(spark, root))
 
 
-def station_readings_for(spark: SparkSession, root: str) -> DataFrame:
-    """All readings of the hub station."""
-    return stations.station_readings_for(_readings(spark, root), HUB_STATION)
+def station_readings_for(spark: SparkSession, root: str, station: str = HUB_STATION) -> DataFrame:
+    """All readings of one station."""
+    return stations.station_readings_for(_readings(spark, root), station)
 
 
 def selected_files_runouts(spark: SparkSession, root: str) -> DataFrame:
@@ -104,9 +110,11 @@ def runout_time_parts(spark: SparkSession, root: str) -> DataFrame:
     return stations.runout_time_parts(_readings(spark, root))
 
 
-def weekday_hour_profile(spark: SparkSession, root: str) -> DataFrame:
-    """The hub station's weekday-and-hour profile, unparseable times dropped."""
-    return stations.weekday_hour_profile(_readings(spark, root), HUB_STATION, "drop")
+def weekday_hour_profile(
+    spark: SparkSession, root: str, station: str = HUB_STATION, on_malformed: str = "drop"
+) -> DataFrame:
+    """One station's weekday-and-hour profile."""
+    return stations.weekday_hour_profile(_readings(spark, root), station, on_malformed)
 
 
 def weekday_hour_profile_all(spark: SparkSession, root: str) -> DataFrame:
@@ -129,14 +137,16 @@ def first_runout_per_station_day(spark: SparkSession, root: str) -> DataFrame:
     return stations.first_runout_per_station_day(_readings(spark, root))
 
 
-def runout_episodes(spark: SparkSession, root: str) -> DataFrame:
-    """The hub station's run-out episodes (gap 5 minutes), unparseable times dropped."""
-    return stations.runout_episodes(_readings(spark, root), HUB_STATION, 5, "drop")
+def runout_episodes(
+    spark: SparkSession, root: str, station: str = HUB_STATION, gap: int = 5, on_malformed: str = "drop"
+) -> DataFrame:
+    """One station's run-out episodes."""
+    return stations.runout_episodes(_readings(spark, root), station, gap, on_malformed)
 
 
-def runout_episodes_all(spark: SparkSession, root: str) -> DataFrame:
-    """Every station's run-out episodes (gap 5 minutes)."""
-    return stations.runout_episodes_all(_readings(spark, root))
+def runout_episodes_all(spark: SparkSession, root: str, gap: int = 5) -> DataFrame:
+    """Every station's run-out episodes."""
+    return stations.runout_episodes_all(_readings(spark, root), gap)
 
 
 def runout_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -266,24 +276,34 @@ def page_view_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def runout_ranking_job(spark: SparkSession, root: str) -> DataFrame:
-    """Station ranking from raw reading lines, malformed lines skipped."""
-    return jobs.runout_ranking_job(read_table(spark, root, "reading_lines"), "drop").ranking
+def runout_ranking_job(
+    spark: SparkSession, root: str, on_malformed: str = "drop", text: bool = False
+) -> DataFrame:
+    """Station ranking from raw reading lines; prints how many stations ran out."""
+    result = jobs.runout_ranking_job(_lines(spark, root, "reading_lines", text), on_malformed)
+    print(f"stations with a run-out: {result.stations.first()[0]}")
+    return result.ranking
 
 
-def weekly_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    """The hub station's profile from raw reading lines."""
-    return jobs.weekly_profile_job(read_table(spark, root, "reading_lines"), HUB_STATION, "drop")
+def weekly_profile_job(
+    spark: SparkSession, root: str, station: str = HUB_STATION, on_malformed: str = "drop", text: bool = False
+) -> DataFrame:
+    """One station's profile from raw reading lines."""
+    return jobs.weekly_profile_job(_lines(spark, root, "reading_lines", text), station, on_malformed)
 
 
-def runout_episode_job(spark: SparkSession, root: str) -> DataFrame:
-    """The hub station's episodes from raw reading lines."""
-    return jobs.runout_episode_job(read_table(spark, root, "reading_lines"), HUB_STATION, 5, "drop")
+def runout_episode_job(
+    spark: SparkSession, root: str, station: str = HUB_STATION, gap: int = 5, on_malformed: str = "drop", text: bool = False
+) -> DataFrame:
+    """One station's episodes from raw reading lines."""
+    return jobs.runout_episode_job(_lines(spark, root, "reading_lines", text), station, gap, on_malformed)
 
 
-def top_page_job(spark: SparkSession, root: str) -> DataFrame:
-    """Top page from raw page-view lines, invalid lines skipped."""
-    return jobs.top_page_job(read_table(spark, root, "view_lines"), "drop")
+def top_page_job(
+    spark: SparkSession, root: str, on_malformed: str = "drop", text: bool = False
+) -> DataFrame:
+    """Top page from raw page-view lines."""
+    return jobs.top_page_job(_lines(spark, root, "view_lines", text), on_malformed)
 
 
 def top_page_map_reduce_job(spark: SparkSession, root: str) -> DataFrame:
@@ -293,6 +313,11 @@ def top_page_map_reduce_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def top_page_folder_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Top pages of a folder of page-view text files, directly and by map and reduce."""
+    return jobs.top_page_folder_job(spark, folder, work_dir(spark, "top-page-folder"))
+
+
 def delimited_export(spark: SparkSession, root: str) -> DataFrame:
     """The top-page ranking written as tab-separated lines, read back."""
     out = work_dir(spark, "top-page-export")

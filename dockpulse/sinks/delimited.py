@@ -18,5 +18,5 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files under ``path`` as a ``line`` column."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    """The lines of the text files under ``path`` as a ``line`` column; only a line feed ends one."""
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))

@@ -20,12 +20,11 @@ def read_text_lines(
     """Lines of the text files under ``path`` with their file and 1-based number.
 
     ``file_names`` restricts the scan to files with those base names; names
-    that match no file are ignored.  Spark's line reader removes the line
-    terminator (``\n``, ``\r\n`` or ``\r``) and a UTF-8 byte-order mark at
-    the very start of a file; where that mark must be kept as text, land the
+    that match no file are ignored.  Only a line feed ends a line.  Spark's
+    line reader removes a UTF-8 byte-order mark at the very start of a file; where that mark must be kept as text, land the
     lines as ``(file_name, line_no, line)`` records instead.
     """
-    raw = spark.read.text(path)
+    raw = spark.read.text(path, lineSep="\n")
     if file_names is not None:
         raw = raw.where(F.col("_metadata.file_name").isin(list(file_names)))
     positioned = raw.select(

@@ -38,9 +38,14 @@ class BatchTable:
             return False
         return True
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write batch ``batch_id`` unless it is already committed; ``df`` has the table's columns."""
-        if self.committed(batch_id):
+    def write(self, df: DataFrame, batch_id: int, again: bool = False) -> None:
+        """Write batch ``batch_id`` unless it is already committed; ``df`` has the table's columns.
+
+        With ``again`` a committed batch is computed and written anew.  The
+        output of a stateful query needs that: its state for the batch is only
+        saved if the batch runs.
+        """
+        if self.committed(batch_id) and not again:
             return
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "overwrite"

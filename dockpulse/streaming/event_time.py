@@ -81,13 +81,16 @@ def windowed_runouts(
 
 
 class WindowSink:
-    """``foreachBatch`` handler appending each batch's closed windows to a batch table."""
+    """``foreachBatch`` handler keeping each batch's closed windows in a batch table.
+
+    A batch replayed after a crash runs again and replaces its own output.
+    """
 
     def __init__(self, output_dir: str):
         self.output_dir = output_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        BatchTable(batch.sparkSession, self.output_dir, WINDOWS).write(batch, batch_id)
+        BatchTable(batch.sparkSession, self.output_dir, WINDOWS).write(batch, batch_id, again=True)
 
 
 def closed_windows(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from dockpulse.plans.stations import timed_runouts as timed_station_runouts
 from dockpulse.sources.lines import readings_from_lines
 from dockpulse.sources.tables import PAGE_VIEWS, READING_LINES, STATION_READINGS, VIEW_LINES
 from dockpulse.streaming import event_time, per_batch
-from dockpulse.streaming.source import DRAIN_TRIGGER, drain, file_stream, start_batches
+from dockpulse.streaming.source import DRAIN_TRIGGER, drain, file_stream, start_batches, text_line_stream
 from dockpulse.streaming.windows import BatchCountWindows, running_ranking, window_ranking
 
 
@@ -67,9 +67,11 @@ def _run(
     handler: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     trigger: dict | None,
+    text: bool = False,
 ) -> StreamingQuery:
     trig = trigger or DRAIN_TRIGGER
-    query = start_batches(file_stream(spark, landing_dir, schema), handler, checkpoint_dir, trig)
+    stream = text_line_stream(spark, landing_dir) if text else file_stream(spark, landing_dir, schema)
+    query = start_batches(stream, handler, checkpoint_dir, trig)
     if trig == DRAIN_TRIGGER:
         drain(query)
     return query
@@ -94,18 +96,19 @@ def runout_rankings(
     raw_lines: bool = False,
     show: int | None = None,
     trigger: dict | None = None,
+    text: bool = False,
 ) -> StreamRun:
     """Per batch: all-time run-outs per station and, every ``slide`` batches, the last ``window``.
 
     ``raw_lines`` reads landed raw lines ``(file_name, line_no, line)`` instead
-    of parsed reading rows.
+    of parsed reading rows; ``text`` reads text files of such lines.
     """
     handler = BatchCountWindows(
-        f"{work_dir}/state", line_runouts if raw_lines else station_runouts, "station",
+        f"{work_dir}/state", line_runouts if raw_lines or text else station_runouts, "station",
         window, slide, show,
     )
     schema = READING_LINES if raw_lines else STATION_READINGS
-    query = _run(spark, landing_dir, schema, handler, f"{work_dir}/checkpoint", trigger)
+    query = _run(spark, landing_dir, schema, handler, f"{work_dir}/checkpoint", trigger, text)
     return StreamRun(work_dir, [query], handler)
 
 
@@ -168,13 +171,17 @@ def top_page_per_batch(
     raw_lines: bool = False,
     show: int | None = None,
     trigger: dict | None = None,
+    text: bool = False,
 ) -> StreamRun:
-    """Per batch alone: each project and language's top page."""
+    """Per batch alone: each project and language's top page.
+
+    ``raw_lines`` and ``text`` are those of ``runout_rankings``.
+    """
     handler = per_batch.TopPagePerBatch(
-        f"{work_dir}/top", per_batch.view_records_from_lines if raw_lines else None, show
+        f"{work_dir}/top", per_batch.view_records_from_lines if raw_lines or text else None, show
     )
     schema = VIEW_LINES if raw_lines else PAGE_VIEWS
-    query = _run(spark, landing_dir, schema, handler, f"{work_dir}/checkpoint", trigger)
+    query = _run(spark, landing_dir, schema, handler, f"{work_dir}/checkpoint", trigger, text)
     return StreamRun(work_dir, [query], handler)
 
 

@@ -84,8 +84,8 @@ def top_pages_by_batch(spark: SparkSession, output_dir: str) -> DataFrame:
 class ReadingLoader:
     """``foreachBatch`` handler loading raw reading lines into a table and a quarantine.
 
-    Each batch's rows go to their own batch folder, so a batch replayed after
-    a restart replaces its earlier copy and each line is loaded exactly once.
+    Each batch's rows go to their own batch folder, which a batch replayed
+    after a restart leaves as it is, so each line is loaded exactly once.
     """
 
     def __init__(self, table_dir: str, quarantine_dir: str):

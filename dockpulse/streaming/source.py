@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Trigger used by a job that keeps watching the landing folder.
 WATCH_TRIGGER = {"processingTime": "10 seconds"}
@@ -20,20 +21,42 @@ def file_stream(
     schema: StructType,
     fmt: str = "parquet",
     files_per_batch: int = 1,
+    max_file_age: str = "100000d",
 ) -> DataFrame:
     """Stream of the files landing in ``landing_dir``, ``files_per_batch`` per batch.
 
     Files are taken in order of modification time, so one file per batch
     makes every delivered file its own batch, even when it holds no rows.
+
+    A file that lands with a modification time more than ``max_file_age``
+    before that of the newest file seen is skipped; copies and backfills keep
+    old times, so by default none is.  The stream remembers the names of files
+    up to that age: a folder that is cleared of old files may set less.
     """
     return (
         spark.readStream.schema(schema)
         .format(fmt)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
+        .option("lineSep", "\n")
         .load(landing_dir)
     )
 
 
+def text_line_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream of text files, one per batch, as ``file_name, line_no, line``.
+
+    Only a line feed ends a line.  A stream has no line positions, so
+    ``line_no`` is null.
+    """
+    text = file_stream(spark, landing_dir, StructType([StructField("value", StringType())]), "text")
+    return text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def start_batches(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],

@@ -1,10 +1,10 @@
-"""Clock-tick windows against a direct tick-by-tick computation (made-up arrivals)."""
+"""Arrival-time windows against a direct tick-by-tick computation (made-up arrivals)."""
 
 import datetime as dt
 import random
 from collections import defaultdict
 
-from dockpulse.streaming.clock import clock_tick_windows
+from dockpulse.plans.arrival_windows import arrival_windows
 
 
 def brute_force(rows, tick_seconds, window, slide):
@@ -38,7 +38,7 @@ def test_matches_tick_by_tick(spark):
         ]
         df = spark.createDataFrame(rows, "station string, runouts bigint, arrived_at timestamp")
         for window, slide in [(2, 1), (3, 2), (1, 1)]:
-            got = sorted((r.batch_id, r.station, r.runouts) for r in clock_tick_windows(df, "1 day", window, slide).collect())
+            got = sorted((r.batch_id, r.station, r.runouts) for r in arrival_windows(df, "1 day", window, slide).collect())
             assert got == brute_force(rows, 86400, window, slide)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockpulse.functions import (
     is_runout,
@@ -62,3 +63,13 @@ def test_expressions_are_not_python(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_nothing_may_follow_a_time_or_a_number(spark):
+    from dockpulse.functions.pageviews import is_int64_text
+    from dockpulse.functions.readings import reading_time
+
+    ends = ["", "\r", "\n", "\r\n", "\x85", "\u2028", " "]
+    rows = spark.createDataFrame([(f"04-03-2024 08:05:09{end}", f"17{end}") for end in ends], "t string, n string")
+    got = rows.select(reading_time("t").isNotNull(), is_int64_text(F.col("n"))).collect()
+    assert [tuple(r) for r in got] == [(end == "", end == "") for end in ends]

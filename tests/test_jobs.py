@@ -1,11 +1,11 @@
 """Ingest and two-step jobs over small made-up files."""
 
-import glob
 import os
 
 import pytest
 
-from dockpulse.plans import ingest, jobs
+from dockpulse.plans import ingest, jobs, stations
+from dockpulse.sinks.delimited import read_lines
 from dockpulse.sources.tables import VIEW_LINES
 from tests import fixtures
 
@@ -42,9 +42,52 @@ def test_map_reduce_job(spark, scratch):
     ranked = [(r.project_language, r.page, r.views)
               for r in jobs.top_page_map_reduce_job(spark, lines, f"{scratch}/job").collect()]
     assert ranked == [("wiki_en", "Beta", 80), ("voyage_en", "Delta", 30), ("wiki_es", "Alpha", 9)]
-    folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch}/job/map/file_name=*"))
-    assert len(folders) == 2
     map_lines = [r.value for r in spark.read.text(f"{scratch}/job/map").collect()]
-    assert "Alpha\twiki;es;9" in map_lines and all(line.count("\t") == 1 for line in map_lines)
+    assert "Alpha\t9;wiki;es" in map_lines and all(line.count("\t") == 1 for line in map_lines)
     result = sorted(r.value for r in spark.read.text(f"{scratch}/job/result").collect())
     assert result == ["voyage_en\tDelta\t30", "wiki_en\tBeta\t80", "wiki_es\tAlpha\t9"]
+
+
+# Titles with characters that some readers take for the end of a line or field.
+ODD_TITLES = ["a\rb", "tab\there", "next\x85line", "para\u2028graph", "", "plain"]
+
+
+def odd_title_lines():
+    return [f"wiki;{title};l{i};{i + 1}" for i, title in enumerate(ODD_TITLES)]
+
+
+def test_text_between_steps_keeps_every_title(spark, scratch):
+    lines = spark.createDataFrame([("f", i, line) for i, line in enumerate(odd_title_lines())], VIEW_LINES)
+    ranked = jobs.top_page_map_reduce_job(spark, lines, f"{scratch}/job")
+    want = {f"l{i}": (title, i + 1) for i, title in enumerate(ODD_TITLES)}
+    assert {r.language: (r.page, r.views) for r in ranked.collect()} == want
+    written = {r.line for r in read_lines(spark, f"{scratch}/job/result").collect()}
+    assert written == {f"wiki_l{i}\t{title}\t{i + 1}" for i, title in enumerate(ODD_TITLES)}
+
+
+def test_top_pages_of_a_text_folder(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    files = {**fixtures.VIEW_FILES, "odd.txt": [*odd_title_lines(), "bad line", "wiki;Alone;xx;3", "dict;Alone;yy;1"]}
+    for name, lines in files.items():
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    got = {(r.project, r.language): tuple(r)[2:] for r in jobs.top_page_folder_job(spark, f"{scratch}/in", f"{scratch}/w").collect()}
+    assert got[("wiki", "en")] == ("Alpha", 100, "Beta", 80, False)
+    assert got[("voyage", "en")] == ("Delta", 30, "Delta", 30, True)
+    assert got[("wiki", "xx")] == ("Alone", 3, None, None, False)
+    assert all(got[("wiki", f"l{i}")] == (t, i + 1, t, i + 1, True) for i, t in enumerate(ODD_TITLES))
+
+
+@pytest.mark.parametrize("bad", ["0;A;x;y;not a time;0;9", "too;short"])
+def test_jobs_fail_on_bad_input_when_asked(spark, bad):
+    lines = fixtures.lines(spark, {"f": [bad]})
+    with pytest.raises(Exception):
+        jobs.weekly_profile_job(lines, "A").collect()
+    with pytest.raises(Exception):
+        jobs.runout_episode_job(lines, "A").collect()
+    with pytest.raises(Exception):
+        jobs.top_page_job(lines).collect()
+    if bad.count(";") == 6:
+        readings = fixtures.readings(spark, {"f": [bad]})
+        with pytest.raises(Exception):
+            stations.runout_episodes(readings, "A", on_malformed="fail").collect()

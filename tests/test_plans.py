@@ -5,6 +5,8 @@ import os
 import pytest
 
 from dockpulse import reports
+from dockpulse.plans import pageviews
+from tests import fixtures
 
 
 def plan(df) -> str:
@@ -42,7 +44,7 @@ def test_episode_window_runs_on_minute_groups(spark, data_dir):
 # Reports that write files before returning are left out.  Those joining file
 # metadata read a second table; numbering files by arrival reads the (small)
 # file table twice, once for partition sizes and once for the rows.
-WRITES = {"reading_ingest", "page_view_ingest", "top_page_map_reduce_job", "delimited_export"}
+WRITES = {"reading_ingest", "page_view_ingest", "top_page_map_reduce_job", "top_page_folder_job", "delimited_export"}
 EXPECTED_SCANS = {"late_readings": 2, "stream_batches": 2, "runouts_per_file": 3}
 SCANNED = [
     name for name in dir(reports)
@@ -57,3 +59,10 @@ def test_each_table_is_scanned_once_without_python(spark, data_dir, name):
     text = plan(df)
     assert text.count("FileScan") == EXPECTED_SCANS.get(name, 1)
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_top_page_sends_one_row_per_group_and_task(spark):
+    plan = pageviews.top_page(fixtures.views(spark))._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 1 and "page" not in exchanges[0]
+    assert "WindowGroupLimit" in plan

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 import time
 
 import pyarrow as pa
@@ -177,8 +179,12 @@ def test_batch_table_keeps_a_committed_batch(spark, scratch):
     assert not table.committed(0)
     table.write(spark.createDataFrame([("a", 1)], schema), 0)
     assert table.committed(0)
-    # a replay of batch 0 leaves the committed rows in place
-    table.write(spark.createDataFrame([("a", 1)], schema), 0)
+    # a replay of batch 0 leaves the committed rows in place, unless asked to run again
+    table.write(spark.createDataFrame([("x", 9)], schema), 0)
+    assert [tuple(r) for r in table.batch(0).collect()] == [("a", 1)]
+    table.write(spark.createDataFrame([("x", 9)], schema), 0, again=True)
+    assert [tuple(r) for r in table.batch(0).collect()] == [("x", 9)]
+    table.write(spark.createDataFrame([("a", 1)], schema), 0, again=True)
     table.write(spark.createDataFrame([("b", 2)], schema), 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1, 0), ("b", 2, 1)]
     assert [tuple(r) for r in table.read(1, 1).collect()] == [("b", 2, 1)]
@@ -205,3 +211,47 @@ def test_station_count_has_a_row_for_every_batch(spark, scratch):
     counts = [tuple(r) for r in windows.running_key_count(run.handler, spark).collect()]
     assert counts == [(0, 0, 0), (1, 0, 0), (2, 2, 7)]
     assert by_batch(windows.running_ranking(run.handler, spark)) == {2: [("King's Quay", 6), ("Mill Road", 1)]}
+
+
+def test_files_with_old_times_are_not_skipped(spark, scratch):
+    batches = reading_batches()
+    land(f"{scratch}/landing", STATION_READINGS, batches[1:])
+    jobs.runout_rankings(spark, f"{scratch}/landing", f"{scratch}/job", window=None)
+    land(f"{scratch}/landing", STATION_READINGS, batches[:1], first=9)
+    old = time.time() - 10 * 86_400
+    os.utime(f"{scratch}/landing/file-00009.parquet", (old, old))
+    run = jobs.runout_rankings(spark, f"{scratch}/landing", f"{scratch}/job", window=None)
+    assert by_batch(windows.running_ranking(run.handler, spark))[5] == [("King's Quay", 8), ("Mill Road", 4)]
+
+
+def test_event_time_windows_survive_a_crash_before_the_commit(spark, scratch):
+    land(f"{scratch}/landing", STATION_READINGS, reading_batches()[:4])
+    jobs.event_time_rankings(spark, f"{scratch}/landing", f"{scratch}/crashed")
+    # as if the process had died between writing the last batch and committing it
+    crashed = shutil.copytree(f"{scratch}/crashed", f"{scratch}/restarted")
+    commits = f"{crashed}/checkpoint-windows/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    for state in glob.glob(f"{crashed}/checkpoint-windows/state/0/*/{last + 1}.*"):
+        os.remove(state)
+        if os.path.exists(crc := f"{os.path.dirname(state)}/.{os.path.basename(state)}.crc"):
+            os.remove(crc)
+    land(f"{scratch}/landing", STATION_READINGS, reading_batches()[4:], first=4)
+    for job in ("crashed", "restarted"):
+        jobs.event_time_rankings(spark, f"{scratch}/landing", f"{scratch}/{job}")
+    whole, again = (sorted(event_time.closed_windows(spark, f"{scratch}/{job}/windows").collect()) for job in ("crashed", "restarted"))
+    assert whole and whole == again
+
+
+def test_streams_of_text_files(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    now = time.time() + 60
+    for i, (name, lines) in enumerate(fixtures.READING_FILES.items()):
+        path = f"{scratch}/landing/{name}"
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+        os.utime(path, (now + 10 * i, now + 10 * i))
+    run = jobs.runout_rankings(spark, f"{scratch}/landing", f"{scratch}/job", text=True)
+    assert by_batch(windows.running_ranking(run.handler, spark))[5] == [("King's Quay", 8), ("Mill Road", 4)]
+    assert by_batch(windows.window_ranking(run.handler, spark))[2] == [("Mill Road", 2), ("King's Quay", 1)]
