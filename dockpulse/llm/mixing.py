@@ -57,18 +57,19 @@ def mix_sources(
     block_words: int = 64,
     shard_words: int = 32_768,
     seed: int = 1,
+    keep: tuple[str, ...] = ("*",),
 ) -> DataFrame:
     """Say how many words the mix takes of every row of ``docs``.
 
-    Needs ``doc_id``, ``source`` and ``text``; keeps all columns under ``doc``
-    and adds ``size`` (words), ``source_size``, ``target`` (words the mix
+    Needs ``doc_id``, ``source`` and ``text``; has the columns named in ``keep``
+    (all by default) under ``doc`` and adds ``size`` (words), ``source_size``, ``target`` (words the mix
     wants of the source) and ``taken`` (words taken, repeats counted, at most
     ``most_repeats`` times ``size``).  A source is dealt over shards of about
     ``shard_words``, so a large one is many tasks' work.  Null texts have no
     words; null is a source of its own; repeated rows count as documents; the
     same seed gives the same mix.
     """
-    doc = F.struct("*").alias("doc")
+    doc = F.struct(*keep).alias("doc")
     order = F.xxhash64("doc_id", "text", F.lit(seed)).alias("order")
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("bigint").alias("size")
     rows = docs.select(doc, "source", order, size)

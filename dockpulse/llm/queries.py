@@ -57,7 +57,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix weighted by source takes."""
-    mixed = mix_sources(_table(spark, root, "documents"))
+    mixed = mix_sources(_table(spark, root, "documents"), keep=("doc_id",))
     return mixed.select("doc.doc_id", "size", "source_size", "target", "taken")
 
 
