@@ -179,7 +179,8 @@ def near_duplicate_classes(
 
     pairs = saved(_candidates(nodes), "candidate-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = saved(rows.join(involved, "doc_id"), "candidate-texts")
+    # The ids grow with the documents, so they are never broadcast, however few there are here.
+    texts = saved(rows.join(involved.hint("merge"), "doc_id"), "candidate-texts")
     compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     similar = compared.mapInArrow(_similar(threshold), "a bigint, b bigint")
     copies = known.join(nodes.select("content", "node"), "content").select("doc_id", "node").where("doc_id <> node")
