@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,36 @@ def runouts_per_file(readings: DataFrame, landing_files: DataFrame) -> DataFrame
         .select("file_name", "batch_id", "station", "runouts")
         .orderBy("batch_id", F.col("runouts").desc(), "station")
     )
+
+
+def feed_delivery_report(landing_files: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per feed and calendar day: files delivered, how many are empty, their rows and the last arrival.
+
+    ``tables`` holds each feed's rows.  Every feed has a row for every day from
+    the first to the last that any listed file covers, so gaps show as zeros.
+    """
+    rows = reduce(
+        DataFrame.unionByName,
+        [count_by(table, ["file_name"], "rows").withColumn("feed", F.lit(feed)) for feed, table in tables.items()],
+    )
+    listed = landing_files.where(F.col("feed").isin(list(tables)))
+    days = (
+        listed.join(rows, ["feed", "file_name"], "left")
+        .groupBy("feed", F.col("covers_day").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("files"),
+            F.count_if(F.col("rows").isNull()).alias("empty_files"),
+            F.sum(F.coalesce("rows", F.lit(0))).alias("row_count"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+    )
+    calendar = listed.agg(F.sequence(F.min("covers_day"), F.max("covers_day")).alias("days"))
+    calendar = calendar.select(F.explode("days").alias("day")).select(
+        "day", F.explode(F.array(*map(F.lit, tables))).alias("feed")
+    )
+    return (
+        calendar.join(days, ["feed", "day"], "left")
+        .na.fill(0, ["files", "empty_files", "row_count"])
+        .select("feed", "day", "files", "empty_files", "row_count", "last_arrived_at")
+        .orderBy("feed", "day")
+    )

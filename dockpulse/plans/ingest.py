@@ -8,8 +8,12 @@ no quarantine.  Output folders must not exist yet, so nothing is overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockpulse.sources.lines import Parsed, check_policy, page_views_from_lines, readings_from_lines
+from dockpulse.functions.readings import with_reading_time
+from dockpulse.operators.aggregate import top_per_group
+from dockpulse.sources.lines import Parsed, check_policy, page_views_from_lines, readings_from_lines, split_fields
+from dockpulse.sources.tables import READING_FIELDS
 
 
 def _write(spark: SparkSession, parsed: Parsed, table_dir: str, quarantine_dir: str,
@@ -47,3 +51,28 @@ def ingest_page_views(
     check_policy(on_malformed)
     return _write(spark, page_views_from_lines(lines, on_malformed), table_dir, quarantine_dir,
                   on_malformed)
+
+
+def clean_readings(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write one row per station and reading time to ``table_dir``, divided by the reading's own date.
+
+    A line needs seven fields and a real time; a byte-order mark before it is
+    ignored.  Of lines with the same station and time the last one counts, by
+    file name and line number.  Other lines go to ``quarantine_dir`` with the
+    reason, 'field count' or 'time'.  Returns the written table.
+    """
+    unmarked = F.when(F.col("line").startswith("\ufeff"), F.expr("substring(line, 2)")).otherwise(F.col("line"))
+    split = lines.select("file_name", "line_no", "line", split_fields(unmarked).alias("fields"))
+    timed = with_reading_time(split.withColumn("ts_text", F.get("fields", F.lit(READING_FIELDS.index("ts_text")))))
+    reason = F.when(F.size("fields") != len(READING_FIELDS), "field count").when(F.col("ts").isNull(), "time")
+    checked = timed.withColumn("reason", reason)
+    checked.where("reason is not null").select("file_name", "line_no", "line", "reason").write.parquet(quarantine_dir)
+
+    texts = [F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(READING_FIELDS)]
+    valid = checked.where("reason is null").select("ts", F.to_date("ts").alias("reading_date"), *texts, "file_name", "line_no")
+    last = top_per_group(valid, ["station", "ts"], [F.col("file_name").desc(), F.col("line_no").desc()])
+    columns = ["station", "ts", "reading_date", "status", "field_2", "field_3", "available", "field_6", "file_name", "line_no"]
+    clean = last.select(*columns)
+    # Gathers each date's rows into few files, and splits dates that are too large for one task.
+    clean.hint("rebalance", F.col("reading_date")).write.partitionBy("reading_date").parquet(table_dir)
+    return spark.read.schema(clean.schema).parquet(table_dir).select(*columns)

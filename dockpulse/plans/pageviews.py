@@ -111,3 +111,30 @@ def top_page_per_project(views: DataFrame) -> DataFrame:
     return winners.select("project", "language", "page", "views").orderBy(
         F.col("views").desc(), "project"
     )
+
+
+def trending_pages(views: DataFrame, landing_files: DataFrame, n: int = 10) -> DataFrame:
+    """Per day, project and language: the ``n`` pages whose views rose most since the day before.
+
+    A record belongs to the day its file covers.  A page's views are summed
+    over the day, null as 0.  Days whose previous day no file covers are left
+    out, since everything would seem to rise.
+    """
+    files = landing_files.where(F.col("feed") == "views").select("file_name", F.col("covers_day").alias("day"))
+    comparable = files.select(F.date_add("day", 1).alias("day")).distinct()
+    daily = (
+        views.join(files, "file_name")
+        .groupBy("day", *GROUP, "page")
+        .agg(F.sum(F.coalesce("views", F.lit(0))).alias("views"))
+    )
+    page = Window.partitionBy(*GROUP, "page").orderBy("day")
+    day_before = F.lag("day").over(page) == F.date_sub("day", 1)
+    risen = daily.withColumn("previous_views", F.when(day_before, F.lag("views").over(page)).otherwise(0))
+    risen = risen.withColumn("rise", F.col("views") - F.col("previous_views")).where("rise > 0").join(comparable, "day", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("day", *GROUP).orderBy(F.col("rise").desc(), "page"))
+    return (
+        risen.withColumn("rank", rank)
+        .where(F.col("rank") <= n)
+        .select("day", *GROUP, "rank", "page", "views", "previous_views", "rise")
+        .orderBy("day", *GROUP, "rank")
+    )

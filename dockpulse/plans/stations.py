@@ -10,7 +10,7 @@ All functions take and return DataFrames; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.readings import (
@@ -302,3 +302,48 @@ def episode_length_histogram(readings: DataFrame, gap: int = DEFAULT_GAP_MINUTES
                  ["readings"], "episodes")
         .orderBy("readings")
     )
+
+
+def daily_peak_empty_stations(readings: DataFrame, gap: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Per date: the most stations empty in the same minute, since when and for how many minutes.
+
+    A station is empty from the minute of an episode's first reading to that of
+    its last.  Only the minutes in which the count changes are kept, at most
+    1,441 a date, and the count holds until the next of them.
+    """
+    change = F.explode(
+        F.array(
+            F.struct(minute_of_day("start_ts").alias("minute"), F.lit(1).alias("change")),
+            F.struct((minute_of_day("end_ts") + 1).alias("minute"), F.lit(-1).alias("change")),
+        )
+    )
+    changes = episodes(readings, None, gap).select("date", change.alias("at")).groupBy("date", "at.minute").agg(
+        F.sum("at.change").alias("change")
+    )
+    day = Window.partitionBy("date").orderBy("minute")
+    counts = changes.select(
+        "date", "minute",
+        F.sum("change").over(day).alias("stations"),
+        (F.lead("minute").over(day) - F.col("minute")).alias("minutes"),
+    )
+    peaks = counts.groupBy("date", "stations").agg(F.min("minute").alias("start"), F.sum("minutes").alias("peak_minutes"))
+    return top_per_group(peaks, ["date"], [F.col("stations").desc()]).select(
+        F.col("date").cast("string").alias("date"),
+        "stations",
+        F.format_string("%02d:%02d", F.floor(F.col("start") / 60), F.col("start") % 60).alias("peak_start"),
+        "peak_minutes",
+    ).orderBy("date")
+
+
+def station_spellings(readings: DataFrame) -> DataFrame:
+    """Each spelling of a station's name with a key that its variants share and their most common spelling.
+
+    The key is the name in lower case, without spaces at its ends and with
+    single spaces inside; nothing else is changed.
+    """
+    key = F.regexp_replace(F.trim(F.lower("station")), " +", " ")
+    spellings = count_by(readings, ["station"], "readings").withColumn("station_key", key)
+    variants = Window.partitionBy("station_key").orderBy(F.col("readings").desc(), F.col("station").asc())
+    return spellings.select(
+        "station", "station_key", F.first("station").over(variants).alias("common_name"), "readings"
+    ).orderBy("station_key", "station")

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.plans import arrivals, estimates, ingest, jobs, pageviews, stations
+from dockpulse.plans import arrivals, estimates, forecast, ingest, jobs, pageviews, stations
 from dockpulse.session import work_dir
 from dockpulse.sinks.delimited import read_lines, write_delimited
 from dockpulse.sources.lines import page_views_from_lines, readings_from_lines
-from dockpulse.sources.tables import read_table
+from dockpulse.sources.tables import FEED_TABLES, read_table
 from dockpulse.sources.text import read_text_lines
 
 # Station used by the one-station reports: the network's central hub.
@@ -179,6 +179,24 @@ def episode_length_histogram(spark: SparkSession, root: str) -> DataFrame:
     return stations.episode_length_histogram(_readings(spark, root))
 
 
+def daily_peak_empty_stations(spark: SparkSession, root: str, gap: int = 5) -> DataFrame:
+    """Per date, the most stations empty at the same time, and when."""
+    return stations.daily_peak_empty_stations(_readings(spark, root), gap)
+
+
+def station_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Each spelling of a station's name with a shared key and its most common spelling."""
+    return stations.station_spellings(_readings(spark, root))
+
+
+def runout_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast share of run-outs per station and hour of the last week; prints its error."""
+    result = forecast.runout_forecast(_readings(spark, root))
+    error = result.error.first()
+    print(f"mean squared error: {error.forecast} (station shares: {error.station_share})")
+    return result.hours
+
+
 # --- estimates -------------------------------------------------------------
 
 def approx_runout_station_count(spark: SparkSession, root: str) -> DataFrame:
@@ -248,6 +266,11 @@ def top_page_per_project(spark: SparkSession, root: str) -> DataFrame:
     return pageviews.top_page_per_project(_views(spark, root))
 
 
+def trending_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, project and language, the ten pages whose views rose most."""
+    return pageviews.trending_pages(_views(spark, root), read_table(spark, root, "landing_files"), 10)
+
+
 # --- raw lines: quarantine, ingest and end-to-end jobs ----------------------
 
 def malformed_reading_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -276,6 +299,14 @@ def page_view_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def clean_readings_job(spark: SparkSession, root: str, text: bool = False) -> DataFrame:
+    """Loads raw reading lines into a table of one row per station and time; returns the table."""
+    out = work_dir(spark, "clean-readings")
+    return ingest.clean_readings(
+        spark, _lines(spark, root, "reading_lines", text), f"{out}/readings", f"{out}/quarantine"
+    )
+
+
 def runout_ranking_job(
     spark: SparkSession, root: str, on_malformed: str = "drop", text: bool = False
 ) -> DataFrame:
@@ -343,3 +374,9 @@ def runouts_per_file(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.runouts_per_file(
         _readings(spark, root), read_table(spark, root, "landing_files")
     )
+
+
+def feed_delivery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files, rows and last arrival per feed and day."""
+    tables = {feed: read_table(spark, root, table) for feed, table in FEED_TABLES.items()}
+    return arrivals.feed_delivery_report(read_table(spark, root, "landing_files"), tables)

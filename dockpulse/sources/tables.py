@@ -56,6 +56,15 @@ SCHEMAS = {
 }
 
 
+# The table that holds the rows of each feed's files.
+FEED_TABLES = {
+    "readings": "station_readings",
+    "readings_raw": "reading_lines",
+    "views": "page_views",
+    "views_raw": "view_lines",
+}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{root}/{name}.parquet``.
 

@@ -185,6 +185,15 @@ def top_page_per_batch(
     return StreamRun(work_dir, [query], handler)
 
 
+def page_records_per_batch(
+    spark: SparkSession, landing_dir: str, work_dir: str, trigger: dict | None = None
+) -> StreamRun:
+    """Per batch of page-view text files: records that beat all earlier views of their group."""
+    handler = per_batch.PageRecords(f"{work_dir}/records")
+    query = _run(spark, landing_dir, VIEW_LINES, handler, f"{work_dir}/checkpoint", trigger, text=True)
+    return StreamRun(work_dir, [query], handler)
+
+
 def load_readings(
     spark: SparkSession, landing_dir: str, work_dir: str, trigger: dict | None = None
 ) -> StreamRun:

@@ -24,6 +24,18 @@ TOP_PAGE = T.StructType(
     ]
 )
 
+PAGE_RECORD = T.StructType(
+    [
+        T.StructField("project", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("page", T.StringType()),
+        T.StructField("views", T.LongType()),
+        T.StructField("since", T.LongType()),
+        T.StructField("previous_page", T.StringType()),
+        T.StructField("previous_views", T.LongType()),
+    ]
+)
+
 LOADED_READINGS = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in READING_FIELDS]
@@ -113,3 +125,40 @@ def loaded_readings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return BatchTable(spark, quarantine_dir, QUARANTINED_LINES).read()
+
+
+class PageRecords:
+    """``foreachBatch`` handler: each group's most-viewed page so far, and since which batch.
+
+    A batch's table holds every group, so the next batch reads only that one,
+    and a batch replayed after a crash starts from the same rows again.
+    """
+
+    def __init__(self, output_dir: str):
+        self.output_dir = output_dir
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        table = BatchTable(batch.sparkSession, self.output_dir, PAGE_RECORD)
+        group = ["project", "language"]
+        best = top_page(view_records_from_lines(batch)).select(
+            *group, F.struct("page", "views", F.lit(batch_id).cast("bigint").alias("since")).alias("best")
+        )
+        so_far = table.batch(batch_id - 1).select(*group, F.struct("page", "views", "since", "previous_page", "previous_views").alias("old"))
+        beaten = F.col("old").isNull() | (F.col("best.views") > F.col("old.views"))
+        record = F.when(
+            beaten,
+            F.struct("best.*", F.col("old.page").alias("previous_page"), F.col("old.views").alias("previous_views")),
+        ).otherwise(F.col("old"))
+        records = so_far.join(best, group, "full").select(*group, record.alias("record"))
+        table.write(records.select(*group, "record.*"), batch_id)
+
+
+def page_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records set in each batch, with the record that each one beat."""
+    return (
+        BatchTable(spark, output_dir, PAGE_RECORD)
+        .read()
+        .where("since = batch_id")
+        .select("batch_id", "project", "language", "page", "views", "previous_page", "previous_views")
+        .orderBy("batch_id", F.col("views").desc(), "project", "language")
+    )

@@ -44,8 +44,13 @@ def test_episode_window_runs_on_minute_groups(spark, data_dir):
 # Reports that write files before returning are left out.  Those joining file
 # metadata read a second table; numbering files by arrival reads the (small)
 # file table twice, once for partition sizes and once for the rows.
-WRITES = {"reading_ingest", "page_view_ingest", "top_page_map_reduce_job", "top_page_folder_job", "delimited_export"}
-EXPECTED_SCANS = {"late_readings": 2, "stream_batches": 2, "runouts_per_file": 3}
+WRITES = {
+    "reading_ingest", "page_view_ingest", "clean_readings_job", "runout_forecast_job",
+    "top_page_map_reduce_job", "top_page_folder_job", "delimited_export",
+}
+EXPECTED_SCANS = {
+    "late_readings": 2, "stream_batches": 2, "runouts_per_file": 3, "trending_pages": 3, "feed_delivery_report": 6,
+}
 SCANNED = [
     name for name in dir(reports)
     if not name.startswith("_") and callable(getattr(reports, name))

@@ -2,6 +2,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from dockpulse.plans import jobs, stations
+from dockpulse.plans.forecast import runout_forecast
+from dockpulse.sources.tables import STATION_READINGS
 from tests import fixtures
 
 
@@ -98,3 +100,21 @@ def test_longest_and_histogram(spark):
     assert longest[0] == ("King's Quay", "2017-05-01", "08:50:00", 3)
     hist = rows(stations.episode_length_histogram(r))
     assert sum(a * b for a, b in hist) == 12
+
+
+def test_forecast_beats_the_station_shares(spark):
+    # Made-up stations: one is empty every morning, one every evening, one is new in the last week.
+    rows = [
+        ("0", name, "x", "y", f"{day:02d}-04-2024 {hour:02d}:{minute:02d}:00", "0" if hour in empty else "5", "z", "f")
+        for name, empty, first in (("am", (7, 8), 1), ("pm", (18,), 1), ("new", (7,), 27))
+        for day in range(first, 31) for hour in range(24) for minute in (0, 30)
+    ]
+    rows.append(("0", "am", "x", "y", "31-04-2024 07:00:00", "0", "z", "f"))  # no such day
+    result = runout_forecast(spark.createDataFrame(rows, STATION_READINGS))
+    hours = {(r.station, r.date.day, r.hour): r for r in result.hours.collect()}
+    assert len(hours) == (7 + 7 + 4) * 24 and min(day for _, day, _ in hours) == 24
+    assert all(0 <= r.predicted_share <= 1 for r in hours.values())
+    assert hours["am", 24, 7].predicted_share > hours["pm", 24, 7].predicted_share
+    error = result.error.first()
+    assert error.forecast < 0.8 * error.station_share
+    assert runout_forecast(spark.createDataFrame([], STATION_READINGS)).hours.count() == 0

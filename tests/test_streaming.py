@@ -255,3 +255,27 @@ def test_streams_of_text_files(spark, scratch):
     run = jobs.runout_rankings(spark, f"{scratch}/landing", f"{scratch}/job", text=True)
     assert by_batch(windows.running_ranking(run.handler, spark))[5] == [("King's Quay", 8), ("Mill Road", 4)]
     assert by_batch(windows.window_ranking(run.handler, spark))[2] == [("Mill Road", 2), ("King's Quay", 1)]
+
+
+def test_page_records_of_text_files_survive_a_replay(spark, scratch):
+    files = ["wiki;A;en;5\nwiki;B;en;5\nwiki;C;es;-4\n", "", "wiki;D;en;5\nwiki;E;es;x\n", "wiki;F;en;9\nwiki;F;es;0\n"]
+    os.makedirs(f"{scratch}/landing")
+    now = time.time() + 60
+
+    def land_text(numbers):
+        for i in numbers:
+            with open(f"{scratch}/landing/{i}.txt", "w", encoding="utf-8") as out:
+                out.write(files[i])
+            os.utime(f"{scratch}/landing/{i}.txt", (now + 10 * i, now + 10 * i))
+
+    land_text(range(3))
+    jobs.page_records_per_batch(spark, f"{scratch}/landing", f"{scratch}/job")
+    # as if the process had died between writing the last batch and committing it
+    for name in ("2", ".2.crc"):
+        os.remove(f"{scratch}/job/checkpoint/commits/{name}")
+    land_text([3])
+    jobs.page_records_per_batch(spark, f"{scratch}/landing", f"{scratch}/job")
+    assert [tuple(r) for r in per_batch.page_records(spark, f"{scratch}/job/records").collect()] == [
+        (0, "wiki", "en", "A", 5, None, None), (0, "wiki", "es", "C", -4, None, None),
+        (3, "wiki", "en", "F", 9, "A", 5), (3, "wiki", "es", "F", 0, "C", -4),
+    ]
