@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +14,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the deployment sets it to storage that every executor reaches;
     without it a job stops here, since executors would write to their own
-    disks.  In a local session (tests, a laptop) an unset folder is created
-    and set, so that later calls in the same session agree.
+    disks.  In a local session (tests, a laptop) a temporary folder takes its
+    place, the same one for the whole application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -22,11 +23,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not _is_local(spark.sparkContext.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="dockpulse-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _local_folder(spark.sparkContext.applicationId)
     return root.rstrip("/")
 
 
+@cache
+def _local_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix="dockpulse-")
+
+
 def _is_local(master: str) -> bool:
     """Whether driver and executors are one process (``local-cluster`` is not)."""
     return master == "local" or master.startswith("local[")

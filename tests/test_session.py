@@ -8,8 +8,9 @@ from dockpulse.session import checkpoint_root, saved, work_dir
 def _session(master, folder=None):
     """A stand-in with the settings that ``checkpoint_root`` reads."""
     values = {"spark.checkpoint.dir": folder} if folder else {}
-    conf = SimpleNamespace(get=lambda key, default=None: values.get(key, default), set=values.__setitem__)
-    context = SimpleNamespace(master=master, getConf=lambda: SimpleNamespace(get=lambda key, default=None: default))
+    # a running session refuses to change this setting, so there is no set()
+    conf = SimpleNamespace(get=lambda key, default=None: values.get(key, default))
+    context = SimpleNamespace(master=master, applicationId="app-1", getConf=lambda: SimpleNamespace(get=lambda key, default=None: default))
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 
