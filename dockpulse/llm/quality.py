@@ -171,7 +171,10 @@ def train_quality_model(docs: DataFrame, train_rows: int = 4000) -> QualityModel
                 ["which", "share", "good"],
             )
 
-    chosen = docs.select("text", F.xxhash64("doc_id", "text").alias("at")).orderBy("at").limit(train_rows).select("text")
+    # The hashes alone settle which documents are chosen, so only those texts leave their tasks.
+    placed = docs.select("text", F.xxhash64("doc_id", "text").alias("at"))
+    last = placed.select("at").orderBy("at").limit(train_rows).agg(F.max("at")).first()[0]
+    chosen = placed.where(F.col("at") <= F.lit(last)).orderBy("at").limit(train_rows).select("text")
     sample = chosen.mapInArrow(describe, "which array<bigint>, share array<double>, good double").toArrow()
     features = [(np.array(w), np.array(s)) for w, s in zip(sample["which"].to_pylist(), sample["share"].to_pylist())]
     return QualityModel(train_scorer(features, sample["good"].to_numpy()))
