@@ -4,8 +4,12 @@ BagMinHash signatures find candidates: each distinct shingle of a text starts
 a Poisson process over its possible weights, and a register keeps the earliest
 point that lies within the shingle's count.  Two texts agree on a register
 with a probability equal to the weighted Jaccard similarity of their shingle
-bags.  Candidates share a band of registers, and only an exact comparison of
-the bags links them.
+bags.  Texts that share a band of registers are in one bucket, and only an
+exact comparison of the bags links them.
+
+Most members of a bucket are copies of one text, so each is first compared
+with two others.  Where a bucket still holds several classes after that, an
+exact join on the rarest shingles finds every link between them.
 """
 
 from __future__ import annotations
@@ -99,7 +103,14 @@ def _signer(bands: int, rows: int):
     return sign
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and the number of ``members`` for every bucket with more than one."""
+    buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = saved(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
+    return saved(buckets.join(shared, "bucket"), "bucket-members")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` that share a bucket, in proportion to the buckets' sizes.
 
     Every member meets two members of each of its buckets.  One is the most
@@ -107,9 +118,6 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     their common original), the other is drawn anew for each bucket, so that
     members of small families meet each other too.
     """
-    buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = saved(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
-    members = saved(buckets.join(shared, "bucket"), "bucket-members")
     ties = saved(members.groupBy("node").agg(F.sum("members").alias("ties")), "bucket-ties")
     chosen = (
         members.join(ties, "node")
@@ -124,6 +132,51 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a text; the n-th time a shingle occurs is a part of its own."""
+    for batch in slices(batches, 100):
+        bags = [shingle_bag(text) for text in batch["text"].to_pylist()]
+        sizes = np.array([counts.sum() for _, counts in bags], np.int64)
+        parts = [np.zeros(0, np.uint64)]
+        for hashes, counts in bags:
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            parts.append(mix(np.repeat(hashes, counts) + mix(nth)))
+        columns = [np.repeat(batch[c].to_numpy(), sizes) for c in ("node", "class_id")]
+        columns += [np.repeat(sizes, sizes), np.concatenate(parts).view(np.int64)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["node", "class_id", "size", "part"])
+
+
+def _candidates_between(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different classes, with every pair similar at ``threshold`` among them.
+
+    Similar texts share at least ``threshold`` of the parts of each.  With all
+    parts in one order, they then share one of the first ``1 - threshold`` (and
+    one more) of each.  Parts that only one class has come first and can't
+    be shared, then the rarest.  A part's most frequent class meets only the
+    others, so a large class costs no comparison with itself.
+    """
+    parts = saved(texts.mapInArrow(_parts, "node bigint, class_id bigint, size bigint, part bigint"), "text-parts")
+    shared = (
+        parts.groupBy("part", "class_id")
+        .agg(F.count("*").alias("members"))
+        .groupBy("part")
+        .agg(F.sum("members").alias("texts"), F.count("*").alias("classes"), F.max_by("class_id", "members").alias("main"))
+        .where("classes > 1")
+    )
+    text = Window.partitionBy("node")
+    place = F.row_number().over(text.orderBy("texts", "part")) + F.col("size") - F.count("*").over(text)
+    first = parts.join(shared.drop("classes"), "part").withColumn("place", place)
+    first = first.where(F.col("place") <= F.floor(F.col("size") * F.lit(1 - threshold) + 1e-6) + 1)
+    first = saved(first.select("part", "node", "class_id", "size", "place", "main"), "rarest-parts")
+
+    x, y = first.where("class_id <> main").alias("x"), first.drop("main").alias("y")
+    # What both can still share from this part on, against what similar texts of these sizes share.
+    rest = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place")) + 1
+    enough = rest + 1e-6 >= (F.col("x.size") + F.col("y.size")) * F.lit(threshold / (1 + threshold))
+    met = x.join(y, (F.col("x.part") == F.col("y.part")) & (F.col("x.class_id") != F.col("y.class_id")) & enough)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def _similar(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -139,6 +192,28 @@ def _similar(threshold: float):
     return compare
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` whose texts are similar; ``texts`` has ``node`` and ``text``."""
+    compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return compared.mapInArrow(_similar(threshold), "a bigint, b bigint")
+
+
+def _joined_classes(rows: DataFrame, members: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Classes that links within a bucket still join: ``class_id``, ``joined_id``."""
+    placed = members.join(classes, "node", "left").select("bucket", "node", F.coalesce("class_id", "node").alias("class_id"))
+    placed = saved(placed, "bucket-classes")
+    mixed = placed.groupBy("bucket").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    several = placed.join(mixed, "bucket").select("node", "class_id").distinct()
+    texts = rows.withColumnRenamed("doc_id", "node").join(several.hint("merge"), "node")
+    texts = saved(texts.select("node", "class_id", "text"), "texts-between-classes")
+
+    pairs = saved(_candidates_between(texts, threshold), "pairs-between-classes")
+    links = saved(_linked(pairs, texts.select("node", "text"), threshold), "links-between-classes")
+    of = texts.select("node", "class_id").distinct()
+    ends = links.join(of.toDF("a", "class_a"), "a").join(of.toDF("b", "class_b"), "b")
+    return connected(ends.select("class_a", "class_b").distinct().toDF("a", "b")).toDF("class_id", "joined_id")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node connected to each linked node: ``node``, ``class_id``.
 
@@ -177,18 +252,21 @@ def near_duplicate_classes(
     nodes = known.groupBy("content").agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets"))
     nodes = saved(nodes, "distinct-texts")
 
-    pairs = saved(_candidates(nodes), "candidate-pairs")
+    members = _bucket_members(nodes)
+    pairs = saved(_candidates(members), "candidate-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     # The ids grow with the documents, so they are never broadcast, however few there are here.
     texts = saved(rows.join(involved.hint("merge"), "doc_id"), "candidate-texts")
-    compared = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    similar = compared.mapInArrow(_similar(threshold), "a bigint, b bigint")
+    similar = _linked(pairs, texts, threshold)
     copies = known.join(nodes.select("content", "node"), "content").select("doc_id", "node").where("doc_id <> node")
     classes = connected(similar.union(copies))
+    joined = _joined_classes(rows, members, classes, threshold)
     return (
         signed.select("doc_id")
         .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+        .join(joined, "class_id", "left")
+        .select("doc_id", F.coalesce("joined_id", "class_id").alias("class_id"))
     )
 
 

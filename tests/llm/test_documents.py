@@ -129,6 +129,17 @@ def test_signatures_estimate_weighted_similarity():
     assert np.isinf(signatures[2]).all() and np.isfinite(signatures[3]).all()
 
 
+def classes_by_all_pairs(rows):
+    """The smallest row number linked to each row, by comparing every pair."""
+    bags, of = [shingle_bag(text) for _, text, _ in rows], list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if of[i] != of[j] and bag_similarity(bags[i], bags[j]) >= 0.8:
+                low, high = sorted((of[i], of[j]))
+                of = [low if x == high else x for x in of]
+    return of
+
+
 def test_classes_match_all_pairs(spark):
     draw = random.Random(7)
     texts = []
@@ -141,17 +152,29 @@ def test_classes_match_all_pairs(spark):
                 near[draw.randrange(len(near))] = "changed"
             texts.append(near)
     rows = [(i, " ".join(t), "s") for i, t in enumerate(texts)]
-    bags, of = [shingle_bag(text) for _, text, _ in rows], list(range(len(rows)))
-    for i in range(len(rows)):
-        for j in range(i):
-            if bag_similarity(bags[i], bags[j]) >= 0.8 and of[i] != of[j]:
-                low, high = sorted((of[i], of[j]))
-                of = [low if x == high else x for x in of]
+    of = classes_by_all_pairs(rows)
     docs = frame(spark, rows)
     assert dict(near_duplicate_classes(docs).collect()) == dict(enumerate(of))
     assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == sorted(set(of))
 
 
+def test_outlying_members_of_a_large_family_are_linked(spark):
+    draw = random.Random(9)
+    base, texts = prose(draw, 100).split(), []
+    for _ in range(60):
+        texts.append(list(base))
+        texts[-1][draw.randrange(100)] = prose(draw, 1)
+    for _ in range(30):  # pairs that are near each other but not near the original
+        far = list(base)
+        far[(start := draw.randrange(65)) : start + 35] = prose(draw, 35).split()
+        texts += [far, [*far[:-1], "changed"]]
+    rows = [(i, " ".join(t), "s") for i, t in enumerate(texts)]
+    of = classes_by_all_pairs(rows)
+    assert len(set(of)) == 31
+    # Few and short bands, so that most texts share a bucket with the whole family.
+    assert dict(near_duplicate_classes(frame(spark, rows), bands=4, band_registers=1).collect()) == dict(enumerate(of))
+
+
 def test_labeller_reliability_is_found_without_labels():
     draw = np.random.default_rng(8)
     truth = draw.random(5000) < 0.8
