@@ -34,37 +34,58 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> Dat
     return sure.select("line").union(exact.where(F.col("sites") >= min_sites).select("line"))
 
 
-def remove_spread_lines(
-    docs: DataFrame, min_sites: int = 5, most_removed: float = 0.5, count_as: str | None = None
-) -> DataFrame:
+def _lines_to_remove(found: DataFrame, min_sites: int) -> DataFrame:
+    """Positions ``gone`` for each text (``id``, ``text_key``) that isn't a copy as a whole.
+
+    ``found`` has every occurrence of a spread line.  A notice stands beside a
+    text's own lines, but all lines of a copied text stand between the same
+    two neighbours on ``min_sites`` or more sites.
+    """
+    settled = found.groupBy("line", "beside").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites)
+    marked = found.join(settled, ["line", "beside"], "left")
+    texts = marked.groupBy("id", "text_key").agg(
+        F.collect_set("position").alias("gone"), F.count_if(F.col("sites").isNull()).alias("moving")
+    )
+    return texts.where("moving > 0").drop("moving")
+
+
+def remove_spread_lines(docs: DataFrame, min_sites: int = 5, count_as: str | None = None) -> DataFrame:
     """``docs`` with lines found on ``min_sites`` or more sites taken out of ``text``.
 
     Needs ``doc_id``, ``source`` (the site) and ``text``; every column and row
-    comes back.  A text that would lose more than ``most_removed`` of its
-    characters is itself a copy of something widespread and stays as it is,
-    for document deduplication to judge.  Null texts stay null, blank lines
+    comes back.  A text whose spread lines all have the same neighbouring
+    lines on ``min_sites`` or more sites is itself a copy of something
+    widespread and stays as it is, for document deduplication to judge.  Null texts stay null, blank lines
     stay, null sources are one site, and repeated rows are treated alike.
     ``count_as`` names an extra column with the number of lines removed.
     """
     doc_key = [F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key")]
-    pieces = F.posexplode(F.split("text", "\n")).alias("position", "line")
+    split = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("position"), line.alias("line")))
+    filled = F.filter(split, lambda x: x["line"].rlike(r"\S"))
+    keys = F.transform(filled, lambda x: F.struct(x["position"].alias("position"), _line_key(x["line"]).alias("line")))
+
+    def key_at(i: Column) -> Column:
+        return F.coalesce(F.get("keys", i)["line"], F.lit(0))
+
     lines = (
-        docs.select(*doc_key, F.xxhash64("source").alias("site"), pieces)
-        .where(F.col("line").rlike(r"\S"))
-        .select("id", "text_key", "site", "position", _line_key(F.col("line")).alias("line"))
+        docs.select(*doc_key, F.xxhash64("source").alias("site"), keys.alias("keys"))
+        .select("*", F.posexplode("keys").alias("i", "key"))
+        .select(
+            "id", "text_key", "site", "key.position", "key.line",
+            F.xxhash64(key_at(F.col("i") - 1), key_at(F.col("i") + 1)).alias("beside"),
+        )
     )
     lines = saved(lines, "site-lines")
     spread = saved(spread_lines(lines, min_sites), "spread-lines")
-    found = lines.join(spread, "line").groupBy("id", "text_key").agg(F.collect_set("position").alias("gone"))
+    found = saved(lines.join(spread, "line").select("id", "text_key", "site", "position", "line", "beside"), "spread-places")
 
     rows = docs.select(F.struct("*").alias("doc"), *doc_key)
     text = F.col("doc.text")
     left = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i))
     cut = F.when(F.col("gone").isNotNull(), F.array_join(left, "\n"))
-    shorter = F.length("cut") >= F.length(text) * F.lit(1 - most_removed)
-    cleaned = rows.join(found, ["id", "text_key"], "left").withColumn("cut", cut)
-    columns = [F.col("doc").withField("text", F.when(shorter, F.col("cut")).otherwise(text)).alias("doc")]
+    cleaned = rows.join(_lines_to_remove(found, min_sites), ["id", "text_key"], "left").withColumn("cut", cut)
+    columns = [F.col("doc").withField("text", F.coalesce("cut", text)).alias("doc")]
     if count_as:
-        columns.append(F.when(shorter, F.size("gone")).otherwise(0).cast("bigint").alias("gone"))
+        columns.append(F.when(F.col("gone").isNotNull(), F.size("gone")).otherwise(0).cast("bigint").alias("gone"))
         return cleaned.select(*columns).select("doc.*", F.col("gone").alias(count_as))
     return cleaned.select(*columns).select("doc.*")

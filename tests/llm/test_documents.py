@@ -80,6 +80,18 @@ def test_lines_on_many_sites_go_and_others_stay(spark):
         assert (got[doc_id].text, got[doc_id].removed) == (want, int(doc_id < 100))
 
 
+def test_short_pages_lose_their_notices_and_copies_stay(spark):
+    draw = random.Random(10)
+    notices = [prose(draw, 30), prose(draw, 30)]
+    rows = [(i, "\n".join([prose(draw, 3), *notices]), f"s{i % 8}") for i in range(16)]
+    verse = [prose(draw, 8) for _ in range(3)]
+    song = "\n".join([verse[0], "la la la", verse[1], "la la la", verse[2]])
+    rows += [(100 + i, song, f"s{i % 8}") for i in range(9)] + [(100, song, "s0")]
+    got = remove_spread_lines(frame(spark, rows), min_sites=5, count_as="removed").collect()
+    want = [(i, text.split("\n")[0], 2) if i < 100 else (i, text, 0) for i, text, _ in rows]
+    assert sorted((r.doc_id, r.text, r.removed) for r in got) == sorted(want)
+
+
 def test_shards_are_even_gapless_and_split_copies(spark):
     draw = random.Random(5)
     rows = [(i, prose(draw, draw.randint(1, 60)) if i % 3 else "the same text in a third of all rows", "s") for i in range(3000)]
