@@ -5,7 +5,8 @@ non-space and the white space after it, or between an ASCII letter and most
 ASCII punctuation after it.  A text can therefore be cut there, and the ids of
 its pieces joined are the ids of the text.  Pieces repeat far more often than
 texts do, so most are looked up.  Texts with white space outside ASCII are
-encoded whole, since there the cut could matter.
+encoded whole, since there the cut could matter, and so are texts where a change
+of case makes or breaks a special token.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ class PieceEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._folds = self._encode([" Ab\tC"]) == self._encode(["ab c"])  # case and white space don't matter
+        self._special = [x.content.encode() for x in self._tokenizer.get_added_tokens_decoder().values()]
         self._most = most_pieces
         self._known: dict[bytes, bytes] = {}
 
@@ -38,13 +40,21 @@ class PieceEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def _pieces(self, text: str) -> list[bytes]:
+    def _pieces(self, text: str) -> list[bytes] | None:
+        """The text cut up, or None if it has to be encoded whole."""
         data = text.encode()
-        return _FOLDED_PIECE.findall(data.lower()) if self._folds else _PIECE.findall(data)
+        if _OTHER_SPACE.search(text):
+            return None
+        if not self._folds:
+            return _PIECE.findall(data)
+        lowered = data.lower()
+        if lowered != data and any(data.count(x) != lowered.count(x) for x in self._special):
+            return None
+        return _FOLDED_PIECE.findall(lowered)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        cut = [None if text and _OTHER_SPACE.search(text) else self._pieces(text or "") for text in texts]
+        cut = [self._pieces(text or "") for text in texts]
         new = list(set().union(*filter(None, cut)).difference(self._known))
         self._known.update(zip(new, self._encode([piece.decode() for piece in new])))
         out = [

@@ -13,7 +13,7 @@ from dockpulse.llm.tokens import PieceEncoder
 # Invented texts with what could upset a cut: odd spaces, special-token text, joined marks, contractions.
 TEXTS = [
     "", " ", "Plain words, twice. Plain words", "it's don't  WE'LL 'tis", "a  b \tc", "tabs\tand\r\n\nlines  ",
-    "<|endoftext|> x<|endoftext|>, y", "naïve Éclair, éa ΣΑΣ İx", "１２３ 45abc_d-e|f", "🙂🙂 ok!!\x1fz", "x" * 5000, "a. " * 4000,
+    "<|endoftext|> x<|endoftext|>, y", "<|ENDOFTEXT|> x", "<|endoftext|> and <|StartOfText|> <|EndOfText|>", "naïve Éclair, éa ΣΑΣ İx", "１２３ 45abc_d-e|f", "🙂🙂 ok!!\x1fz", "x" * 5000, "a. " * 4000,
 ]
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
