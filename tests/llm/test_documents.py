@@ -65,6 +65,15 @@ def test_line_rules_match_a_count_by_hand(spark):
     assert not line_frequency_rules(frame(spark, rows), min_texts=10, most_removed=0.01).where("kept").count()
 
 
+def test_a_page_of_notices_is_rejected_on_a_very_large_host(spark):
+    draw = random.Random(11)
+    notices = [prose(draw, 30), prose(draw, 30)]
+    rows = [(i, "\n".join([prose(draw, 70), *(notices if i % 20 == 0 else [])]), "site") for i in range(2000)]
+    rows.append((2000, "\n".join(notices), "site"))
+    got = {r.doc_id: (r.removed_words, r.kept) for r in line_frequency_rules(frame(spark, rows)).collect()}
+    assert got == {i: (0 if i % 20 else 60, i < 2000) for i in range(2001)}
+
+
 def test_lines_on_many_sites_go_and_others_stay(spark):
     draw = random.Random(4)
     rows = []
