@@ -9,9 +9,11 @@ from dockpulse.functions.readings import (
     reading_time,
     reading_time_utc,
     require_time,
+    shows_bikes,
     time_text,
     utc_to_local,
     weekday_hour_slot,
+    weekday_name,
     with_reading_time,
 )
 from dockpulse.functions.pageviews import is_int64_text, project_language
@@ -27,8 +29,10 @@ __all__ = [
     "reading_time",
     "reading_time_utc",
     "require_time",
+    "shows_bikes",
     "time_text",
     "utc_to_local",
     "weekday_hour_slot",
+    "weekday_name",
     "with_reading_time",
 ]

@@ -31,6 +31,11 @@ def is_runout(status: str | Column = "status", available: str | Column = "availa
     return (_col(status) == F.lit(IN_SERVICE)) & (_col(available) == F.lit(NO_BIKES))
 
 
+def shows_bikes(status: str | Column = "status", available: str | Column = "available") -> Column:
+    """True for a reading that is in service with at least one bike: digits only, not all of them 0."""
+    return (_col(status) == F.lit(IN_SERVICE)) & _col(available).rlike(r"^[0-9]*[1-9][0-9]*\z")
+
+
 def reading_time_fields(text: str | Column = "ts_text") -> Column:
     """The six numeric fields of well-shaped time text as a string array, else null."""
     t = _col(text)
@@ -116,11 +121,14 @@ def require_time(ts: Column, text: str | Column = "ts_text") -> Column:
     ).otherwise(ts)
 
 
+def weekday_name(ts: str | Column = "ts") -> Column:
+    """English weekday name, whatever the session's language."""
+    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(_col(ts)))
+
+
 def weekday_hour_slot(ts: str | Column = "ts") -> Column:
     """English weekday name, '_' and the two-digit hour, e.g. 'Monday_08'."""
-    t = _col(ts)
-    weekday = F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), F.dayofweek(t))
-    return F.concat(weekday, F.lit("_"), F.lpad(F.hour(t).cast("string"), 2, "0"))
+    return F.concat(weekday_name(ts), F.lit("_"), F.lpad(F.hour(_col(ts)).cast("string"), 2, "0"))
 
 
 def date_text(ts: str | Column = "ts") -> Column:

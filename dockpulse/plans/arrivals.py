@@ -100,3 +100,26 @@ def feed_delivery_report(landing_files: DataFrame, tables: dict[str, DataFrame])
         .select("feed", "day", "files", "empty_files", "row_count", "last_arrived_at")
         .orderBy("feed", "day")
     )
+
+
+def runouts_by_arrival(per_file: DataFrame, length: str = "2 days", slide: str = "1 day") -> DataFrame:
+    """Run-outs per station in the files that arrived in each sliding window of time, ranked.
+
+    ``per_file`` has ``station, runouts, arrived_at``.  A station has a row for
+    every window since its first one, with 0 where nothing arrived, up to the
+    first window after the last file.
+    """
+    arrived = per_file.groupBy("station", F.window("arrived_at", length, slide)["start"].alias("window_start"))
+    counted = arrived.agg(F.sum("runouts").alias("runouts"))
+    step, size = F.expr(f"interval {slide}"), F.expr(f"interval {length}")
+    since = counted.groupBy("station").agg(F.min("window_start").alias("first"))
+    end = counted.agg((F.max("window_start") + step).alias("last"))
+    calendar = since.join(F.broadcast(end)).select("station", F.explode(F.sequence("first", "last", step)).alias("window_start"))
+    return (
+        calendar.join(counted, ["station", "window_start"], "left")
+        .select(
+            "window_start", (F.col("window_start") + size).alias("window_end"), "station",
+            F.coalesce("runouts", F.lit(0)).cast("bigint").alias("runouts"),
+        )
+        .orderBy("window_start", F.col("runouts").desc(), "station")
+    )

@@ -7,6 +7,8 @@ no quarantine.  Output folders must not exist yet, so nothing is overwritten.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,26 +55,43 @@ def ingest_page_views(
                   on_malformed)
 
 
-def clean_readings(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write one row per station and reading time to ``table_dir``, divided by the reading's own date.
+CLEAN_COLUMNS = ["station", "ts", "reading_date", "status", "field_2", "field_3", "available", "field_6", "file_name", "line_no"]
+
 
-    A line needs seven fields and a real time; a byte-order mark before it is
-    ignored.  Of lines with the same station and time the last one counts, by
-    file name and line number.  Other lines go to ``quarantine_dir`` with the
-    reason, 'field count' or 'time'.  Returns the written table.
+def checked_reading_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``fields``, the reading time ``ts`` and the ``reason`` why a line is invalid.
+
+    A line needs seven fields ('field count') and a real time ('time'); a
+    byte-order mark before it is ignored.  The reason of valid lines is null.
     """
     unmarked = F.when(F.col("line").startswith("\ufeff"), F.expr("substring(line, 2)")).otherwise(F.col("line"))
-    split = lines.select("file_name", "line_no", "line", split_fields(unmarked).alias("fields"))
+    split = lines.withColumn("fields", split_fields(unmarked))
     timed = with_reading_time(split.withColumn("ts_text", F.get("fields", F.lit(READING_FIELDS.index("ts_text")))))
     reason = F.when(F.size("fields") != len(READING_FIELDS), "field count").when(F.col("ts").isNull(), "time")
-    checked = timed.withColumn("reason", reason)
-    checked.where("reason is not null").select("file_name", "line_no", "line", "reason").write.parquet(quarantine_dir)
+    return timed.drop("ts_text").withColumn("reason", reason)
+
 
+def last_readings(checked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per station and time (and ``keys``): the last valid line by file name and line number."""
     texts = [F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(READING_FIELDS)]
-    valid = checked.where("reason is null").select("ts", F.to_date("ts").alias("reading_date"), *texts, "file_name", "line_no")
-    last = top_per_group(valid, ["station", "ts"], [F.col("file_name").desc(), F.col("line_no").desc()])
-    columns = ["station", "ts", "reading_date", "status", "field_2", "field_3", "available", "field_6", "file_name", "line_no"]
-    clean = last.select(*columns)
+    valid = checked.where("reason is null").select(
+        *keys, "ts", F.to_date("ts").alias("reading_date"), *texts, "file_name", "line_no"
+    )
+    last = top_per_group(valid, [*keys, "station", "ts"], [F.col("file_name").desc(), F.col("line_no").desc()])
+    return last.select(*keys, *CLEAN_COLUMNS)
+
+
+def clean_readings(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
+    """Write one row per station and reading time to ``table_dir``, divided by the reading's own date.
+
+    Of valid lines with the same station and time the last one counts, by file
+    name and line number.  Other lines go to ``quarantine_dir`` with the
+    reason, 'field count' or 'time'.  Returns the written table.  To add files
+    to a table later, keep it with ``dockpulse.plans.merge`` instead.
+    """
+    checked = checked_reading_lines(lines)
+    checked.where("reason is not null").select("file_name", "line_no", "line", "reason").write.parquet(quarantine_dir)
+    clean = last_readings(checked)
     # Gathers each date's rows into few files, and splits dates that are too large for one task.
     clean.hint("rebalance", F.col("reading_date")).write.partitionBy("reading_date").parquet(table_dir)
-    return spark.read.schema(clean.schema).parquet(table_dir).select(*columns)
+    return spark.read.schema(clean.schema).parquet(table_dir).select(*CLEAN_COLUMNS)

@@ -11,7 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockpulse.operators.aggregate import count_by
 from dockpulse.plans import pageviews, stations
+from dockpulse.session import saved
 from dockpulse.sinks.delimited import read_lines, write_delimited
 from dockpulse.sources.lines import page_views_from_lines, readings_from_lines
 from dockpulse.sources.text import read_text_lines
@@ -25,10 +27,14 @@ class RunoutRanking(NamedTuple):
 
 
 def runout_ranking_job(lines: DataFrame, on_malformed: str = "fail") -> RunoutRanking:
-    """Rank stations by run-out lines and count the stations that ran out."""
-    readings = readings_from_lines(lines, on_malformed).rows
+    """Rank stations by run-out lines and count the stations that ran out.
+
+    The lines are parsed once: both results come from the saved counts.
+    """
+    runouts = stations.runout_readings(readings_from_lines(lines, on_malformed).rows)
+    counts = saved(count_by(runouts, ["station"], "runouts"), "station-runouts")
     return RunoutRanking(
-        stations.runouts_by_station(readings), stations.runout_station_count(readings)
+        counts.orderBy(F.col("runouts").desc(), "station"), counts.agg(F.count(F.lit(1)).alias("stations"))
     )
 
 

@@ -21,6 +21,7 @@ from dockpulse.functions.readings import (
     require_time,
     time_text,
     weekday_hour_slot,
+    weekday_name,
     with_reading_time,
 )
 from dockpulse.operators.aggregate import count_by, share_of_total, top_per_group
@@ -347,3 +348,21 @@ def station_spellings(readings: DataFrame) -> DataFrame:
     return spellings.select(
         "station", "station_key", F.first("station").over(variants).alias("common_name"), "readings"
     ).orderBy("station_key", "station")
+
+
+def runout_subtotals(readings: DataFrame) -> DataFrame:
+    """Run-outs by station, weekday and hour with every subtotal and the grand total.
+
+    A column left out of a grouping is null.  Rows are counted by all three
+    columns first, so only those counts are repeated for the eight groupings.
+    The grand total is there even without run-outs: an empty count stands in.
+    """
+    slots = timed_runouts(readings).select("station", weekday_name("ts").alias("weekday"), F.hour("ts").alias("hour"))
+    counted = count_by(slots, ["station", "weekday", "hour"], "runouts")
+    none = readings.sparkSession.range(1).selectExpr(
+        "cast(null as string) station", "cast(null as string) weekday", "cast(null as int) hour", "0L runouts"
+    )
+    levels = counted.union(none).cube("station", "weekday", "hour").agg(
+        F.sum("runouts").alias("runouts"), F.grouping_id().alias("left_out")
+    )
+    return levels.where("runouts > 0 or left_out = 7").drop("left_out")

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockpulse.plans import arrivals, estimates, forecast, ingest, jobs, pageviews, stations
+from dockpulse.plans import (
+    arrivals, estimates, forecast, ingest, jobs, merge, page_days, pageviews, recovery, shifts, stations
+)
 from dockpulse.session import work_dir
 from dockpulse.sinks.delimited import read_lines, write_delimited
 from dockpulse.sources.lines import page_views_from_lines, readings_from_lines
@@ -189,6 +191,21 @@ def station_spellings(spark: SparkSession, root: str) -> DataFrame:
     return stations.station_spellings(_readings(spark, root))
 
 
+def episode_recovery_times(spark: SparkSession, root: str, gap: int = 5) -> DataFrame:
+    """Minutes from every run-out episode's end until the station is next seen with bikes."""
+    return recovery.episode_recovery_times(_readings(spark, root), gap)
+
+
+def runout_share_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each station's run-out share shifted most, and the odds of chance."""
+    return shifts.runout_share_shifts(_readings(spark, root))
+
+
+def runout_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Run-outs by station, weekday and hour with every subtotal."""
+    return stations.runout_subtotals(_readings(spark, root))
+
+
 def runout_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Forecast share of run-outs per station and hour of the last week; prints its error."""
     result = forecast.runout_forecast(_readings(spark, root))
@@ -271,6 +288,14 @@ def trending_pages(spark: SparkSession, root: str) -> DataFrame:
     return pageviews.trending_pages(_views(spark, root), read_table(spark, root, "landing_files"), 10)
 
 
+def rolling_distinct_pages(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Stores a summary of each day's pages; estimates how many differ in the week up to every day."""
+    summaries = page_days.PageDays(spark, work_dir(spark, "page-days"))
+    files = read_table(spark, root, "landing_files")
+    summaries.add(_views(spark, root), files)
+    return page_days.rolling_distinct_pages(summaries, files, days)
+
+
 # --- raw lines: quarantine, ingest and end-to-end jobs ----------------------
 
 def malformed_reading_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -307,6 +332,17 @@ def clean_readings_job(spark: SparkSession, root: str, text: bool = False) -> Da
     )
 
 
+def readings_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the raw reading files into a clean table, one load per day of arrival; returns what each changed."""
+    out = work_dir(spark, "readings-merge")
+    table = merge.merge_landed_files(
+        spark, read_table(spark, root, "reading_lines"), read_table(spark, root, "landing_files"),
+        f"{out}/readings", f"{out}/quarantine",
+    )
+    log = table.log().select("load_date", "reading_date", "added", "replaced", "readings")
+    return log.orderBy("load_date", "reading_date")
+
+
 def runout_ranking_job(
     spark: SparkSession, root: str, on_malformed: str = "drop", text: bool = False
 ) -> DataFrame:

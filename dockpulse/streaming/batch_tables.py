@@ -10,6 +10,8 @@ partition column, and a range of batch ids reads only its folders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,10 @@ class BatchTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._batch_path(batch_id))
 
+    def among(self, batch_ids: Sequence[int]) -> DataFrame:
+        """Rows of the listed written batches, without ``batch_id``."""
+        return self.spark.read.schema(self.schema).parquet(*map(self._batch_path, batch_ids))
+
     def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """Rows with ``batch_id``: all batches, or only ``first..last``.
 

@@ -22,7 +22,7 @@ from dockpulse.functions.readings import is_runout, weekday_hour_slot
 from dockpulse.plans.stations import timed_runouts as timed_station_runouts
 from dockpulse.sources.lines import readings_from_lines
 from dockpulse.sources.tables import PAGE_VIEWS, READING_LINES, STATION_READINGS, VIEW_LINES
-from dockpulse.streaming import event_time, per_batch
+from dockpulse.streaming import event_clock, event_time, per_batch
 from dockpulse.streaming.source import DRAIN_TRIGGER, drain, file_stream, start_batches, text_line_stream
 from dockpulse.streaming.windows import BatchCountWindows, running_ranking, window_ranking
 
@@ -194,6 +194,43 @@ def page_records_per_batch(
     return StreamRun(work_dir, [query], handler)
 
 
+def top_page_windows(
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    window: int = 2,
+    show: int | None = None,
+    trigger: dict | None = None,
+) -> StreamRun:
+    """Per batch: each project and language's most-viewed record of the last ``window`` batches."""
+    handler = per_batch.TopPageWindow(f"{work_dir}/top", window, show)
+    query = _run(spark, landing_dir, PAGE_VIEWS, handler, f"{work_dir}/checkpoint", trigger)
+    return StreamRun(work_dir, [query], handler)
+
+
+def runout_episodes(
+    spark: SparkSession,
+    landing_dir: str,
+    work_dir: str,
+    gap: int = 5,
+    delay: str = "2 days",
+    trigger: dict | None = None,
+) -> StreamRun:
+    """Each station's run-out episodes, reported once they are over."""
+    handler = event_clock.RunoutEpisodes(f"{work_dir}/state", gap, delay)
+    query = _run(spark, landing_dir, STATION_READINGS, handler, f"{work_dir}/checkpoint", trigger)
+    return StreamRun(work_dir, [query], handler)
+
+
+def unique_readings(
+    spark: SparkSession, landing_dir: str, work_dir: str, delay: str = "2 days", trigger: dict | None = None
+) -> StreamRun:
+    """Pass each reading on once; late and untimed ones are set aside."""
+    handler = event_clock.UniqueReadings(f"{work_dir}/readings", delay)
+    query = _run(spark, landing_dir, STATION_READINGS, handler, f"{work_dir}/checkpoint", trigger)
+    return StreamRun(work_dir, [query], handler)
+
+
 def load_readings(
     spark: SparkSession, landing_dir: str, work_dir: str, trigger: dict | None = None
 ) -> StreamRun:

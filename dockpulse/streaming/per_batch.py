@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dockpulse.plans.pageviews import top_page
+from dockpulse.operators.aggregate import max_per_group
+from dockpulse.plans.pageviews import GROUP, top_page
 from dockpulse.sources.lines import page_views_from_lines, readings_from_lines
 from dockpulse.sources.tables import READING_FIELDS
 from dockpulse.streaming.batch_tables import BatchTable
@@ -36,6 +37,16 @@ PAGE_RECORD = T.StructType(
     ]
 )
 
+WINDOW_CANDIDATE = T.StructType(
+    [
+        T.StructField("project", T.StringType()),
+        T.StructField("language", T.StringType()),
+        T.StructField("page", T.StringType()),
+        T.StructField("views", T.LongType()),
+        T.StructField("since", T.LongType()),
+    ]
+)
+
 LOADED_READINGS = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in READING_FIELDS]
@@ -162,3 +173,42 @@ def page_records(spark: SparkSession, output_dir: str) -> DataFrame:
         .select("batch_id", "project", "language", "page", "views", "previous_page", "previous_views")
         .orderBy("batch_id", F.col("views").desc(), "project", "language")
     )
+
+
+class TopPageWindow:
+    """``foreachBatch`` handler: each group's most-viewed record of the last ``window`` batches.
+
+    A maximum can't be taken back when its batch leaves the window, so a
+    batch's table keeps every record that may still win: those that no later
+    batch beats.  Each batch reads only the table before it, and of many
+    batches in no particular order few records stay.
+    """
+
+    def __init__(self, output_dir: str, window: int = 2, show: int | None = None):
+        if window < 1:
+            raise ValueError("window must be at least one batch")
+        self.output_dir = output_dir
+        self.window = window
+        self.show = show
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        table = BatchTable(batch.sparkSession, self.output_dir, WINDOW_CANDIDATE)
+        best = max_per_group(batch, GROUP, "views", ["page"]).withColumn("since", F.lit(batch_id).cast("bigint"))
+        inside = table.batch(batch_id - 1).where(F.col("since") > batch_id - self.window)
+        newer = Window.partitionBy(*GROUP).orderBy(F.desc("since")).rowsBetween(Window.unboundedPreceding, -1)
+        place = F.struct((-F.col("views")).alias("views"), "page")
+        ranked = inside.unionByName(best).withColumn("place", place).withColumn("newer", F.min("place").over(newer))
+        table.write(ranked.where("newer is null or place < newer"), batch_id)
+        if self.show:
+            print(f"-- batch {batch_id}: top pages of the last {self.window} batches")
+            _window_winners(table.batch(batch_id), []).show(self.show, truncate=False)
+
+
+def _window_winners(candidates: DataFrame, batch: list[str]) -> DataFrame:
+    winners = max_per_group(candidates, [*batch, *GROUP], "views", ["page"])
+    return winners.orderBy(*batch, F.col("views").desc(), *GROUP)
+
+
+def top_pages_by_window(spark: SparkSession, output_dir: str) -> DataFrame:
+    """After every batch, each group's top page of the window, ranked."""
+    return _window_winners(BatchTable(spark, output_dir, WINDOW_CANDIDATE).read(), ["batch_id"])

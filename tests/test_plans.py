@@ -46,7 +46,7 @@ def test_episode_window_runs_on_minute_groups(spark, data_dir):
 # file table twice, once for partition sizes and once for the rows.
 WRITES = {
     "reading_ingest", "page_view_ingest", "clean_readings_job", "runout_forecast_job",
-    "top_page_map_reduce_job", "top_page_folder_job", "delimited_export",
+    "top_page_map_reduce_job", "top_page_folder_job", "delimited_export", "readings_merge_job", "rolling_distinct_pages",
 }
 EXPECTED_SCANS = {
     "late_readings": 2, "stream_batches": 2, "runouts_per_file": 3, "trending_pages": 3, "feed_delivery_report": 6,

@@ -13,7 +13,7 @@ UNORDERED = {
     "runout_readings", "station_readings_for", "unparsed_reading_times", "runout_slots",
     "runout_time_parts", "runout_gaps", "runout_episode_ids", "last_record_per_page",
     "malformed_reading_lines", "bad_view_lines", "reading_ingest", "page_view_ingest",
-    "late_readings", "delimited_export", "clean_readings_job",
+    "late_readings", "delimited_export", "clean_readings_job", "runout_subtotals",
 }
 
 

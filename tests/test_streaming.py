@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 import shutil
 import time
 
@@ -279,3 +280,22 @@ def test_page_records_of_text_files_survive_a_replay(spark, scratch):
         (0, "wiki", "en", "A", 5, None, None), (0, "wiki", "es", "C", -4, None, None),
         (3, "wiki", "en", "F", 9, "A", 5), (3, "wiki", "es", "F", 0, "C", -4),
     ]
+
+
+def test_top_page_of_the_last_batches(spark, scratch):
+    draw = random.Random(4)
+    batches = [
+        [(draw.choice(["wiki", "dict"]), draw.choice("abc"), "en", draw.choice([None, *range(9)]), "f", i) for i in range(draw.randint(0, 4))]
+        for _ in range(9)
+    ]
+    land(f"{scratch}/landing", PAGE_VIEWS, batches)
+    for window in (1, 3, 20):
+        jobs.top_page_windows(spark, f"{scratch}/landing", f"{scratch}/w{window}", window)
+        want = []
+        for b in range(len(batches)):
+            best = {}
+            for project, page, _, views, *_ in (r for rows in batches[max(0, b - window + 1) : b + 1] for r in rows):
+                if views is not None:
+                    best[project] = min(best.get(project, (1,)), (-views, page))
+            want += [(b, project, "en", page, -views) for project, (views, page) in sorted(best.items(), key=lambda x: (x[1][0], x[0]))]
+        assert [tuple(r) for r in per_batch.top_pages_by_window(spark, f"{scratch}/w{window}/top").collect()] == want

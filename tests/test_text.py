@@ -43,3 +43,12 @@ def test_delimited_round_trip(spark, scratch):
     out = os.path.join(scratch, "out")
     write_delimited(df, out)
     assert sorted(r.line for r in read_lines(spark, out).collect()) == ["wiki_en\tAé\t5", "x_y\t\t"]
+
+
+def test_files_are_read_once(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.csv", "w") as out:
+        out.write("one\ntwo\n")
+    lines = read_text_lines(spark, f"{scratch}/landing")
+    os.truncate(f"{scratch}/landing/a.csv", 0)
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "one"), (2, "two")]
