@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockpulse.llm import packing, token_store
+from dockpulse.llm.clustering import cluster_vectors
+from dockpulse.llm.conversations import conversation_digests, conversation_reports, repaired_conversations
 from dockpulse.llm.html_text import extract_main_text
+from dockpulse.llm.language import document_languages, train_language_model
 from dockpulse.llm.line_frequency import line_frequency_rules
 from dockpulse.llm.mixing import mix_sources
 from dockpulse.llm.near_dedup import near_duplicate_classes
@@ -20,6 +23,7 @@ from dockpulse.llm.quality import train_quality_model
 from dockpulse.llm.sharding import assign_shards
 from dockpulse.llm.site_spread import remove_spread_lines
 from dockpulse.llm.vector_search import top_inner_products
+from dockpulse.session import saved
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +98,39 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page and its length in characters."""
     return extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them; the others are held out."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = document_languages(docs, train_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repaired_digests(conversations: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, its audit and the SHA-256 of what the repair leaves."""
+    reports = saved(conversation_reports(conversations), "conversation-reports")
+    digests = conversation_digests(repaired_conversations(conversations, reports)).withColumnRenamed("conv_id", "of")
+    nothing = F.sha2(F.lit(""), 256)
+    return reports.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        *reports.columns, F.coalesce("sha256", nothing).alias("repaired_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of all vectors, with each cluster's inertia and a digest of its centroid."""
+    found = cluster_vectors(_table(spark, root, "embeddings"), k=8, rounds=10, seed=3)
+    vectors = saved(found.vectors, "vector-clusters")
+    whole_numbers = F.col("distance").cast("decimal(38,0)")
+    inertia = vectors.groupBy("cluster").agg(F.sum(whole_numbers).alias("total"))
+    inertia = inertia.select(
+        "cluster", F.expr("try_cast(total as bigint)").alias("cluster_inertia"),
+        F.expr("try_cast(sum(total) over () as bigint)").alias("inertia"),
+    )
+    digests = [F.sha2(F.lit(",".join(map(str, c))), 256) for c in found.centroids] or [F.lit("")]
+    digest = F.element_at(F.array(*digests), F.col("cluster") + 1).alias("centroid_sha256")
+    # One row per cluster, so at most eight are broadcast.
+    return vectors.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest
+    )
