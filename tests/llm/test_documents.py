@@ -6,9 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dockpulse.llm.line_frequency import line_frequency_rules
-from dockpulse.llm.mixing import mix_sources
+from dockpulse.llm.mixing import mix_sources, sainte_lague
 from dockpulse.llm.near_dedup import bag_signatures, bag_similarity, drop_near_duplicates, near_duplicate_classes, shingle_bag
 from dockpulse.llm.quality import estimate_labels, keep_good_documents, label_votes, text_features, train_scorer, QualityModel
 from dockpulse.llm.sharding import assign_shards
@@ -141,6 +142,30 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
         assert all(r.taken <= 3 * r["size"] for r in own)
 
 
+def test_blocks_go_to_the_highest_quotients():
+    draw = np.random.default_rng(3)
+    for _ in range(200):
+        votes, seats = draw.integers(0, 40, draw.integers(1, 9)).astype(float), int(draw.integers(0, 60))
+        want = np.zeros(len(votes), int)
+        for _ in range(seats if votes.any() else 0):
+            want[np.argmax(votes / (want + 0.5))] += 1
+        got = sainte_lague(votes, seats)
+        assert got.sum() == want.sum() and np.allclose(sorted(got[votes == v].sum() for v in set(votes)), sorted(want[votes == v].sum() for v in set(votes)))
+
+
+def test_small_claims_are_not_lost(spark):
+    large = [(i, "word " * 100, "a large one") for i in range(2000)]  # weighs 5
+    small = [(10_000 + i, "word " * 40, f"s{i:04}") for i in range(1500)]
+    for rows in (large + small, small):
+        mixed = mix_sources(frame(spark, rows), shard_words=2048).select("doc.source", "size", "target", "taken")
+        taken = {r.source: (r.target, r.taken) for r in mixed.groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()}
+        assert all(abs(got - target) <= 16 + 0.005 * target for target, got in taken.values())
+        totals = Counter()
+        for target, got in taken.values():
+            totals[target] += got - target
+        assert all(abs(miss) <= 0.05 * target * sum(t == target for t, _ in taken.values()) for target, miss in totals.items())
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(2)
     hashes = np.sort(draw.integers(0, 2**63, 60).astype(np.uint64))
