@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from dockpulse.session import saved
 
-#: Components beyond this are refused, so that sums stay exact in 64 bits.
-_LARGEST = 1 << 26
-_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
+#: Components beyond this are refused: their products don't fit the decimal scores.
+_LARGEST = 1 << 57
+_SCHEMA = "query bigint, query_id bigint, vec_id bigint, score string"
 
 
 def _whole_vectors(scale: int):
@@ -32,7 +32,7 @@ def _whole_vectors(scale: int):
                 scaled = np.floor(np.array(vector, np.float64) * scale)
                 if np.all(np.abs(scaled) < _LARGEST):  # false for NaN too
                     ids.append(vec_id)
-                    packed.append(scaled.astype("<i4").tobytes())
+                    packed.append(scaled.astype("<i8").tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(packed, pa.binary())], ["id", "vector"])
 
     return convert
@@ -42,10 +42,15 @@ def _columns(vectors: list[bytes], dims: int) -> np.ndarray:
     """One row per dimension; shorter vectors end in zeros."""
     out = np.zeros((dims, len(vectors)), np.int64)
     for i, vector in enumerate(vectors):
-        out[: len(vector) // 4, i] = np.frombuffer(vector, "<i4")
+        out[: len(vector) // 8, i] = np.frombuffer(vector, "<i8")
     return out
 
 
+def _fit_64_bits(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether every inner product of columns of ``a`` and ``b`` does."""
+    return not a.size or not b.size or float(np.abs(a).max()) * float(np.abs(b).max()) * len(a) < 1 << 62
+
+
 def best_rows(query: np.ndarray, columns: np.ndarray, rest: np.ndarray, skip: np.ndarray, k: int, step: int):
     """Rows that may be among the ``k`` best by inner product, with exact scores.
 
@@ -53,13 +58,14 @@ def best_rows(query: np.ndarray, columns: np.ndarray, rest: np.ndarray, skip: np
     ``skip`` marks rows left out.  Rows tied with the k-th best are all kept.
     """
     alive = np.flatnonzero(~skip)
-    score = np.zeros(len(alive), np.int64)
+    score = np.zeros(len(alive), columns.dtype)
     for i, start in enumerate(range(0, len(query), step)):
         score = score + query[start : start + step] @ columns[start : start + step, alive]
         if len(alive) > k:
             reach = np.linalg.norm(query[start + step :].astype(float)) * rest[i + 1][alive] * (1 + 1e-9)
-            least = np.partition(score - reach, -k)[-k]
-            stay = score + reach >= least
+            so_far = score.astype(float)
+            reach = reach + 1e-12 * np.abs(so_far)  # what rounding can hide
+            stay = so_far + reach >= np.partition(so_far - reach, -k)[-k]
             alive, score = alive[stay], score[stay]
     return alive, score
 
@@ -78,15 +84,16 @@ def top_inner_products(
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition
     on ``vec_id``.  Components count as ``floor(scale * x)``; ties go to the
     smaller id.  Rows with a null id, a null vector, or null, non-finite or
-    huge components take no part; a shorter vector ends in zeros; of rows
-    that repeat an id the one with the greatest vector counts.  Every block of
-    queries meets every block of rows once, in a task that holds only those
-    two.
+    astronomic components (2 to the power of 57) take no part; a shorter vector
+    ends in zeros; rows that repeat an id are vectors of their own, and each
+    that is a query has its own ranks.  A score that 64 bits can't hold is null.
+    Every block of queries meets every block of rows once, in a task that holds
+    only those two.
     """
     plain = vectors.select(F.col("vec_id").cast("bigint"), "embedding").mapInArrow(
         _whole_vectors(scale), "id bigint, vector binary"
     )
-    rows = saved(plain.groupBy("id").agg(F.max("vector").alias("vector")), "whole-vectors")
+    rows = saved(plain.withColumn("row", F.monotonically_increasing_id()), "whole-vectors")
     queries = rows.withColumnRenamed("id", "vec_id").where(is_query).withColumnRenamed("vec_id", "id")
     row_blocks = -(-rows.count() // block_rows) or 1
     query_blocks = -(-queries.count() // block_queries) or 1
@@ -95,27 +102,32 @@ def top_inner_products(
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def block(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+        return F.pmod(F.xxhash64("row"), F.lit(count)).cast("int")
 
-    candidates = rows.select(block(row_blocks).alias("rows"), every(query_blocks).alias("queries"), "id", "vector")
-    asked = queries.select(every(row_blocks).alias("rows"), block(query_blocks).alias("queries"), "id", "vector")
+    own = [F.col(c).alias(c) for c in ("row", "id", "vector")]  # columns that both sides had in common would be lost
+    candidates = rows.select(block(row_blocks).alias("rows"), every(query_blocks).alias("queries"), *own)
+    asked = queries.select(every(row_blocks).alias("rows"), block(query_blocks).alias("queries"), "row", "id", "vector")
 
     def search(asked_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
         asks, found = asked_rows["vector"].to_pylist(), candidate_rows["vector"].to_pylist()
-        dims = max((len(v) // 4 for v in asks + found), default=0)
+        dims = max((len(v) // 8 for v in asks + found), default=0)
         query_columns, columns = _columns(asks, dims), _columns(found, dims)
-        ids = candidate_rows["id"].to_numpy()
         squares = columns.astype(float) ** 2
         rest = [np.sqrt(squares[start:].sum(axis=0)) for start in range(0, dims + step, step)]
+        if not _fit_64_bits(query_columns, columns):
+            query_columns, columns = query_columns.astype(object), columns.astype(object)
+        ids, numbers = candidate_rows["id"].to_numpy(), candidate_rows["row"].to_numpy()
         out = []
-        for i, query_id in enumerate(asked_rows["id"].to_pylist()):
-            alive, score = best_rows(query_columns[:, i], columns, rest, ids == query_id, k, step)
-            best = np.lexsort((ids[alive], -score))[:k]
-            out.append((np.full(len(best), query_id), ids[alive[best]], score[best]))
-        parts = [np.concatenate(c) if out else np.zeros(0, np.int64) for c in (zip(*out) if out else ((),) * 3)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), (p.astype(np.int64) for p in parts))))
+        for i, (query, query_id) in enumerate(zip(asked_rows["row"].to_pylist(), asked_rows["id"].to_pylist())):
+            alive, score = best_rows(query_columns[:, i], columns, rest, numbers == query, k, step)
+            best = sorted(zip((-score).tolist(), ids[alive].tolist()))[:k]
+            out += [(query, query_id, vec_id, str(-score)) for score, vec_id in best]
+        types = pa.int64(), pa.int64(), pa.int64(), pa.string()
+        parts = list(zip(*out)) or [()] * 4
+        return pa.table([pa.array(p, t) for p, t in zip(parts, types)], ["query", "query_id", "vec_id", "score"])
 
     pairs = asked.groupBy("rows", "queries").cogroup(candidates.groupBy("rows", "queries"))
-    scored = pairs.applyInArrow(search, _SCHEMA)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    scored = pairs.applyInArrow(search, _SCHEMA).withColumn("score", F.col("score").cast("decimal(38,0)"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("query_id", "rank", "vec_id", F.expr("try_cast(score as bigint)").alias("score"))

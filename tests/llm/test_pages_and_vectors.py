@@ -54,3 +54,15 @@ def test_best_matches_are_exact(spark):
         want += [(ids[at], rank + 1, ids[i], scores[i]) for rank, i in enumerate(order)]
     assert sorted(map(tuple, got)) == sorted(want)
     assert top_inner_products(vectors.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_large_components_and_repeated_ids_take_part(spark):
+    draw = np.random.default_rng(6)
+    rows = [(int(i) % 50, (draw.normal(size=4) * draw.choice([1, 1e5, 3e9])).tolist()) for i in range(120)]
+    got = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=3, block_rows=16, step=2)
+    whole, want = [[int(np.floor(x * 1024)) for x in v] for _, v in rows], []
+    for at, (query_id, _) in enumerate(rows):
+        scores = [(-sum(a * b for a, b in zip(whole[at], v)), i) for n, (v, (i, _)) in enumerate(zip(whole, rows)) if n != at]
+        if query_id % 10 == 0:
+            want += [(query_id, rank + 1, i, -s if -s < 2**63 else None) for rank, (s, i) in enumerate(sorted(scores)[:3])]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
