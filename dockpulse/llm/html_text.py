@@ -144,7 +144,7 @@ class BlockLabeller:
 
 
 @lru_cache(maxsize=1)
-def trained_labeller(pages: int = 800, rounds: int = 8) -> BlockLabeller:
+def trained_labeller(pages: int = 1600, rounds: int = 10) -> BlockLabeller:
     """A labeller trained on ``pages`` made-up pages, the same one every time; takes some seconds once."""
     draw = random.Random(0)
     made = [(blocks, wanted) for blocks, wanted in (made_up_page(draw) for _ in range(pages)) if blocks]

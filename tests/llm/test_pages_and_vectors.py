@@ -2,6 +2,7 @@ import random
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dockpulse.llm.html_blocks import made_up_page, page_blocks
@@ -33,10 +34,37 @@ def test_main_text_is_the_article(data_dir):
         assert text == "\n".join(b.text for b in page_blocks(article))
 
 
+SAID = "The harbour was quiet when the first boats came in, and nobody on the quay spoke."
+MENU = "<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li><li><a href=/s>Sport</a></li></ul>"
+FOOT = "<footer><p>Copyright 2024. All rights reserved.</p></footer>"
+LAYOUTS = {  # made-up pages with %s for their paragraphs
+    "generated names": f'<div class="css-1ab">{MENU}</div><div class="css-7"><h1>Boats</h1>%s</div><aside class="sc-3z"><a href=1>Ten tips</a></aside>{FOOT}',
+    "no names": f"<div>{MENU}</div><div><h1>Boats</h1>%s</div>{FOOT}",
+    "article": f"<nav>{MENU}</nav><article><h1>Boats</h1>%s</article>{FOOT}",
+    "table": f"<table><tr><td>{MENU}</td><td><h1>Boats</h1>%s</td></tr></table>{FOOT}",
+    "named": f'<div id="menu">{MENU}</div><div class="post"><h1>Boats</h1>%s</div><div class="sidebar"><p>Popular</p></div>{FOOT}',
+}
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_every_paragraph_of_common_layouts(name):
+    paragraphs = [" ".join([SAID] * n) for n in (2, 1, 3)]
+    page = LAYOUTS[name] % "".join(f'<p title="a 13" screen" class="css-9xk">{p}</p>' for p in paragraphs)
+    assert main_texts([page], trained_labeller()) == ["\n".join(["Boats", *paragraphs])]
+
+
+def test_broken_markup_leaks_nothing_and_takes_linear_time():
+    assert [b.text for b in page_blocks('<p title="a 13" screen">One</p><a href="x>y">two</a> <b') ] == ["One", "two"]
+    assert len(page_blocks("<a " * 200_000)) == 0  # would take an hour if each tag looked ahead to the end
+    blocks = page_blocks("<div>x" * 20_000)
+    assert len(blocks) == 20_000 and max(len(b.path) for b in blocks) <= 40
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, "a"), (2, "u", "", "b"), (2, "u", "<nav><a>menu</a></nav>", "c"), (None, "u", "<p>" * 3000, "d")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert [(r.page_id, r.url, r.text) for r in got] == [(1, None, ""), (2, "u", ""), (2, "u", ""), (None, "u", "")]
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
 def test_best_matches_are_exact(spark):
