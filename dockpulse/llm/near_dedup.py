@@ -271,13 +271,15 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document left of each class, the one with the smallest id, all columns kept.
+    """``docs`` with one row left of each class, the one with the smallest ``doc_id``, all columns kept.
 
-    Of rows that repeat an id one stays; rows without an id can't be compared and stay.
+    Rows are told apart by a number of their own, so it doesn't matter if ids
+    are null or repeated.  Texts without words, and null ones, all stay; an
+    empty table gives no rows.
     """
-    classes = near_duplicate_classes(docs.select("doc_id", "text"), threshold)
-    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("first_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
-    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("doc.text")))
-    kept = rows.join(first, F.col("id") == F.col("first_id"), "left_semi").withColumn("turn", turn).where("turn = 1")
-    return kept.select("doc.*").union(docs.where("doc_id is null"))
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = saved(numbered, "numbered-documents")
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text"), threshold).toDF("row", "class_id")
+    members = rows.select("row", F.col("doc.doc_id").alias("id")).join(classes, "row")
+    first = members.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")

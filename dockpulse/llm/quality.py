@@ -143,7 +143,7 @@ def train_quality_model(docs: DataFrame, train_rows: int = 4000) -> QualityModel
     """Estimate the labellers over all of ``docs`` and fit a scorer to what they imply.
 
     Vote patterns are counted over every document (there are at most 3 to the
-    power of the number of labellers).  The scorer is fitted on at most
+    power of the number of labellers).  The scorer is fitted on about
     ``train_rows`` documents chosen by hash.  An empty table gives a scorer
     that is undecided.
     """
@@ -171,15 +171,18 @@ def train_quality_model(docs: DataFrame, train_rows: int = 4000) -> QualityModel
                 ["which", "share", "good"],
             )
 
-    # The hashes alone settle which documents are chosen, so only those texts leave their tasks.
-    placed = docs.select("text", F.xxhash64("doc_id", "text").alias("at"))
-    last = placed.select("at").orderBy("at").limit(train_rows).agg(F.max("at")).first()[0]
-    chosen = placed.where(F.col("at") <= F.lit(last)).orderBy("at").limit(train_rows).select("text")
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.lit((1 << 30) * train_rows / sum(p["count"] for p in patterns))
+    chosen = docs.where(part).select("text")
     sample = chosen.mapInArrow(describe, "which array<bigint>, share array<double>, good double").toArrow()
+    if not sample.num_rows:
+        return QualityModel(np.zeros(FEATURES + 1))
     features = [(np.array(w), np.array(s)) for w, s in zip(sample["which"].to_pylist(), sample["share"].to_pylist())]
     return QualityModel(train_scorer(features, sample["good"].to_numpy()))
 
 
 def keep_good_documents(docs: DataFrame, threshold: float = 0.5, train_rows: int = 4000) -> DataFrame:
-    """``docs`` without the rows whose likelihood of being good is under ``threshold``, all columns kept."""
+    """``docs`` without the rows whose likelihood of being good is under ``threshold``, all columns kept.
+
+    Texts without words and null ones go; repeated rows are judged alike.
+    """
     return docs.where(train_quality_model(docs, train_rows).chance("text") >= threshold)

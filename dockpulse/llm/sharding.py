@@ -30,10 +30,21 @@ def _range_of(splitters: np.ndarray) -> Column:
 
 
 def _drawn(keys: DataFrame, count: int) -> np.ndarray:
-    """``count`` keys drawn with chances in proportion to size, the same ones in every run."""
+    """``count`` keys drawn with chances in proportion to size, the same ones in every run.
+
+    Each row waits for a time that is shorter, on average, the larger it is, and
+    the first ones are drawn.  A bound on the time keeps all but about that many
+    rows from leaving their tasks.
+    """
     unit = (F.pmod(F.xxhash64("key", "doc_id", F.lit(7)), F.lit(1 << 40)) + 0.5) / F.lit(float(1 << 40))
-    rows = keys.select("key", (-F.log(unit) / F.col("size")).alias("at")).orderBy("at", "key").limit(count)
-    return np.array(sorted(r["key"] for r in rows.collect()), np.int64)
+    waiting = keys.select("key", (-F.log(unit) / F.col("size")).alias("at"))
+    rows, size = keys.agg(F.count("*"), F.sum("size")).first()
+    bound = 1.3 * count / max(size or 1, 1)
+    while True:
+        found = sorted((r["at"], r["key"]) for r in waiting.where(F.col("at") <= bound).collect())
+        if len(found) >= min(count, rows):
+            return np.array(sorted(key for _, key in found[:count]), np.int64)
+        bound *= 2
 
 
 def range_splitters(keys: DataFrame, ranges: int, range_rows: int, draws: int = 16) -> np.ndarray:
