@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the next stage's
 documents, which are written as Parquet in between; the last returns the
-pieces of the packed sequences.
+pieces of the packed sequences.  All take null ids, texts and sources, repeated
+rows, extra columns and empty tables.
 """
 
 from __future__ import annotations
@@ -20,18 +21,18 @@ from dockpulse.session import saved
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects, texts without words among them."""
     return keep_good_documents(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that many sites share out of the texts."""
+    """Take lines that many sites share out of the texts; every row stays."""
     cleaned = remove_spread_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near-duplicates."""
+    """Keep one document of each class of near-duplicates; texts without words have no duplicates."""
     return drop_near_duplicates(docs)
 
 
@@ -39,7 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target weights.
 
     A document comes once for each whole time the mix takes it; a part of it
-    counts as a whole with a chance of that part, drawn from its id.
+    counts as a whole with a chance of that part, drawn from its id.  Texts
+    without words have nothing to mix and go.
     """
     mixed = mix_sources(docs)
     part = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), F.lit(1 << 20)) / F.lit(1 << 20)
@@ -48,8 +50,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and pack them into sequences of 1,024 tokens."""
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Encode the documents and pack them into sequences of 1,024 tokens.
+
+    Workers still hold memory of the stages before, so they remember less here.
+    """
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), most_pieces=150_000)
 
 
 STAGES = [

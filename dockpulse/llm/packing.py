@@ -127,7 +127,7 @@ class Packer:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, pool: int = 4096
+    docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0, pool: int = 4096, most_pieces: int = 500_000
 ) -> DataFrame:
     """Encode every ``text``, close it with ``end_id`` and pack it into sequences.
 
@@ -138,13 +138,14 @@ def pack_documents(
     lengths are powers of two.  Tasks pack what they read, so nothing is
     shuffled; sequence ids carry the task's number.  A null text is only its
     end id; repeated rows are documents of their own; an empty table gives no
-    rows; other columns are ignored.
+    rows; other columns are ignored.  ``most_pieces`` bounds what a worker
+    remembers of texts it has encoded: fewer take less memory and more time.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, pool, TaskContext.get().partitionId() << 40)
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, most_pieces).encode
         for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):

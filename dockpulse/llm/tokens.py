@@ -56,7 +56,9 @@ class PieceEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         cut = [self._pieces(text or "") for text in texts]
         new = list(set().union(*filter(None, cut)).difference(self._known))
-        self._known.update(zip(new, self._encode([piece.decode() for piece in new])))
+        for start in range(0, len(new), 2048):  # the tokenizer's own result takes about a kilobyte a piece
+            part = new[start : start + 2048]
+            self._known.update(zip(part, self._encode([piece.decode() for piece in part])))
         out = [
             self._encode([text])[0] if pieces is None else b"".join(map(self._known.__getitem__, pieces))
             for text, pieces in zip(texts, cut)
@@ -67,6 +69,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, most_pieces: int = 500_000) -> PieceEncoder:
     """This process's encoder for ``path``, kept between tasks."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, most_pieces)
