@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dockpulse.functions.pageviews import project_language
 from dockpulse.operators.aggregate import count_by, last_per_key, max_per_group
+from dockpulse.session import saved
 
 GROUP = ["project", "language"]
 RANKED_COLUMNS = ["project", "language", "project_language", "page", "views"]
@@ -138,3 +139,41 @@ def trending_pages(views: DataFrame, landing_files: DataFrame, n: int = 10) -> D
         .select("day", *GROUP, "rank", "page", "views", "previous_views", "rise")
         .orderBy("day", *GROUP, "rank")
     )
+
+
+def missing_page_languages(views: DataFrame, n: int = 10) -> DataFrame:
+    """Per project and language: the ``n`` most-viewed pages that the project has only in other languages.
+
+    Views are summed over all of the project's records of a page, null as 0;
+    ``languages`` is the number of its languages that have the page.
+
+    A language that has k pages can miss its first n only among the project's
+    first k + n.  Counts of pages by views level, eight to every doubling, say
+    how far down that is for each language.  So a page is held against the
+    languages that reach down to it, not against all of them.
+    """
+    pages = saved(
+        views.groupBy("project", "page").agg(
+            F.sum(F.coalesce("views", F.lit(0))).alias("views"), F.collect_set("language").alias("having")
+        ), "project-pages",
+    ).withColumn("level", F.floor(8 * F.log2(F.greatest("views", F.lit(0)) + 1)))
+
+    downwards = Window.partitionBy("project").orderBy(F.desc("level"))
+    levels = count_by(pages, ["project", "level"], "pages").withColumn("pages_from", F.sum("pages").over(downwards))
+    owned = count_by(pages.select("project", F.explode("having").alias("language")), GROUP, "owned")
+    enough = F.when(F.col("pages_from") >= F.col("owned") + n, F.col("level"))
+    reach = owned.join(levels, "project").groupBy(*GROUP).agg(F.coalesce(F.max(enough), F.lit(0)).alias("lowest"))
+    seekers = reach.groupBy("project").agg(F.collect_list(F.struct("language", "lowest")).alias("seekers"))
+
+    lacking = F.filter("seekers", lambda x: (x["lowest"] <= F.col("level")) & ~F.array_contains("having", x["language"]))
+    missing = pages.join(seekers, "project").select(
+        "project", F.explode(F.transform(lacking, lambda x: x["language"])).alias("language"), "page", "views",
+        F.size("having").cast("bigint").alias("languages"),
+    )
+    rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.col("views").desc(), "page"))
+    return (
+        missing.withColumn("rank", rank)
+        .where(F.col("rank") <= n)
+        .select(*GROUP, "rank", "page", "views", "languages")
+        .orderBy(*GROUP, "rank")
+    )

@@ -10,7 +10,7 @@ All functions take and return DataFrames; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockpulse.functions.readings import (
@@ -336,14 +336,18 @@ def daily_peak_empty_stations(readings: DataFrame, gap: int = DEFAULT_GAP_MINUTE
     ).orderBy("date")
 
 
-def station_spellings(readings: DataFrame) -> DataFrame:
-    """Each spelling of a station's name with a key that its variants share and their most common spelling.
+def station_key() -> Column:
+    """A key that variants of a station's name share.
 
-    The key is the name in lower case, without spaces at its ends and with
-    single spaces inside; nothing else is changed.
+    It is the name in lower case, without spaces at its ends and with single
+    spaces inside; nothing else is changed.
     """
-    key = F.regexp_replace(F.trim(F.lower("station")), " +", " ")
-    spellings = count_by(readings, ["station"], "readings").withColumn("station_key", key)
+    return F.regexp_replace(F.trim(F.lower("station")), " +", " ")
+
+
+def station_spellings(readings: DataFrame) -> DataFrame:
+    """Each spelling of a station's name with its ``station_key`` and that key's most common spelling."""
+    spellings = count_by(readings, ["station"], "readings").withColumn("station_key", station_key())
     variants = Window.partitionBy("station_key").orderBy(F.col("readings").desc(), F.col("station").asc())
     return spellings.select(
         "station", "station_key", F.first("station").over(variants).alias("common_name"), "readings"

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockpulse.plans import (
-    arrivals, estimates, forecast, ingest, jobs, merge, page_days, pageviews, recovery, shifts, stations
+    arrivals, estimates, forecast, hourly, ingest, jobs, merge, nearby, page_days, pageviews, recovery, scorecards,
+    shifts, stations
 )
 from dockpulse.session import work_dir
 from dockpulse.sinks.delimited import read_lines, write_delimited
@@ -206,6 +207,23 @@ def runout_subtotals(spark: SparkSession, root: str) -> DataFrame:
     return stations.runout_subtotals(_readings(spark, root))
 
 
+def hourly_station_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's last known number of bikes at every full hour."""
+    return hourly.hourly_station_status(_readings(spark, root))
+
+
+def nearby_bikes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's three nearest stations and how often they had bikes while it was empty."""
+    return nearby.nearby_bikes(_readings(spark, root))
+
+
+def station_scorecard_job(spark: SparkSession, root: str, gap: int = 5) -> DataFrame:
+    """Stores the readings by station, then draws every station's scorecard from that table."""
+    out = work_dir(spark, "readings_by_station")
+    table = out.rsplit("/", 1)[1].replace("-", "_")
+    return scorecards.station_scorecards(scorecards.store_by_station(_readings(spark, root), table, out), gap)
+
+
 def runout_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Forecast share of run-outs per station and hour of the last week; prints its error."""
     result = forecast.runout_forecast(_readings(spark, root))
@@ -288,6 +306,11 @@ def trending_pages(spark: SparkSession, root: str) -> DataFrame:
     return pageviews.trending_pages(_views(spark, root), read_table(spark, root, "landing_files"), 10)
 
 
+def missing_page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per project and language, the ten most-viewed pages that only its other languages have."""
+    return pageviews.missing_page_languages(_views(spark, root), 10)
+
+
 def rolling_distinct_pages(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Stores a summary of each day's pages; estimates how many differ in the week up to every day."""
     summaries = page_days.PageDays(spark, work_dir(spark, "page-days"))
