@@ -1,4 +1,5 @@
 import os
+import random
 import re
 import zlib
 
@@ -31,6 +32,15 @@ def test_joined_pieces_are_the_ids_of_the_whole_text(name):
     assert len(encoder._known) <= 20
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_random_words_get_the_ids_of_the_whole_text(name):
+    rng, tokenizer, encoder = random.Random(7), Tokenizer.from_file(_path(name)), PieceEncoder(_path(name))
+    letters = "etaoinETAOINéèçßñüÉÑÄÿÀžŁΣσжÅİk\u0301ªº×÷'. ,#0"
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(20)) for _ in range(2000)]
+    want = [np.array(x.ids, "<u4").tobytes() for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder._direct and encoder.encode(texts) == want
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     for count in (0, 1, 7, 1000):
