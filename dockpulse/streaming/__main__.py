@@ -2,6 +2,7 @@
 
     python -m dockpulse.streaming JOB LANDING WORK [--window N] [--slide N] [--show N] [--text] [--watch]
                                   [--station NAME] [--gap MINUTES] [--length TIME] [--delay TIME]
+                                  [--files-per-batch N]
 
 LANDING is the folder in which files land and WORK the job's own folder, which
 keeps its outputs and checkpoints: the same command resumes where it stopped.
@@ -20,7 +21,7 @@ from pyspark.sql import SparkSession
 from dockpulse.streaming import jobs
 from dockpulse.streaming.source import WATCH_TRIGGER
 
-OPTIONS = ("window", "slide", "show", "text", "station", "gap", "length", "delay")
+OPTIONS = ("window", "slide", "show", "text", "station", "gap", "length", "delay", "files_per_batch")
 
 
 def job_names() -> list[str]:
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--gap", type=int, help="longest pause within a run-out episode, in minutes")
     parser.add_argument("--length", help="length of a window in time, such as '2 days'")
     parser.add_argument("--delay", help="how late readings may come, such as '2 days'")
+    parser.add_argument("--files-per-batch", type=int, help="files in which each delivery comes, 1 by default")
     parser.add_argument("--watch", action="store_true", help="go on as further files land")
     args = parser.parse_args(argv)
 
@@ -56,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     known = inspect.signature(job).parameters
     options = {name: getattr(args, name) for name in OPTIONS if getattr(args, name) is not None}
     for name in options.keys() - known.keys():
-        parser.error(f"{args.job} takes no --{name}")
+        parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
     for name, parameter in known.items():
         if name not in ("spark", "landing_dir", "work_dir") and parameter.default is parameter.empty and name not in options:
             parser.error(f"{args.job} needs --{name}")

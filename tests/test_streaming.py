@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from dockpulse.sources.tables import PAGE_VIEWS, READING_FIELDS, READING_LINES, STATION_READINGS
-from dockpulse.streaming import event_time, jobs, per_batch, windows
+from dockpulse.streaming import event_time, jobs, per_batch, source, windows
 from tests import fixtures
 
 ARROW = {"string": pa.string(), "bigint": pa.int64()}
@@ -299,3 +299,13 @@ def test_top_page_of_the_last_batches(spark, scratch):
                     best[project] = min(best.get(project, (1,)), (-views, page))
             want += [(b, project, "en", page, -views) for project, (views, page) in sorted(best.items(), key=lambda x: (x[1][0], x[0]))]
         assert [tuple(r) for r in per_batch.top_pages_by_window(spark, f"{scratch}/w{window}/top").collect()] == want
+
+
+def test_a_delivery_in_several_files_is_one_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(source, "LISTED_AHEAD", 3)  # less than two deliveries
+    batches = reading_batches()
+    land(f"{scratch}/landing", STATION_READINGS, [half for rows in batches for half in (rows[::2], rows[1::2])])
+    run = jobs.runout_rankings(spark, f"{scratch}/landing", f"{scratch}/halves", files_per_batch=2)
+    land(f"{scratch}/whole", STATION_READINGS, batches)
+    whole = jobs.runout_rankings(spark, f"{scratch}/whole", f"{scratch}/job")
+    assert jobs.rankings_by_kind(run, spark).collect() == jobs.rankings_by_kind(whole, spark).collect()
