@@ -158,7 +158,9 @@ def event_time_rankings(
         .option("checkpointLocation", f"{work_dir}/checkpoint-windows")
         .trigger(**trig)
     )
-    with session_conf(spark, event_time.SINGLE_WATERMARK_CONF):
+    # every partition of the state costs time in every batch, and counts by window and station are few
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    with session_conf(spark, event_time.SINGLE_WATERMARK_CONF | {"spark.sql.shuffle.partitions": str(partitions)}):
         windows = writer.start()
     late = start_batches(
         file_stream(spark, landing_dir, STATION_READINGS, files_per_batch=files_per_batch),

@@ -309,3 +309,11 @@ def test_a_delivery_in_several_files_is_one_batch(spark, scratch, monkeypatch):
     land(f"{scratch}/whole", STATION_READINGS, batches)
     whole = jobs.runout_rankings(spark, f"{scratch}/whole", f"{scratch}/job")
     assert jobs.rankings_by_kind(run, spark).collect() == jobs.rankings_by_kind(whole, spark).collect()
+
+
+def test_window_state_has_no_more_partitions_than_cores(spark, scratch):
+    land(f"{scratch}/landing", STATION_READINGS, reading_batches()[:1])
+    cores = spark.sparkContext.defaultParallelism
+    with jobs.session_conf(spark, {"spark.sql.shuffle.partitions": str(cores + 3)}):
+        jobs.event_time_rankings(spark, f"{scratch}/landing", f"{scratch}/job")
+    assert len(glob.glob(f"{scratch}/job/checkpoint-windows/state/0/[0-9]*")) == cores
