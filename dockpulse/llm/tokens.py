@@ -47,6 +47,7 @@ class PieceEncoder:
         self._folds = self._encode([" Ab\tC"]) == self._encode(["ab c"])  # case and white space don't matter
         self._special = [x.content.encode() for x in self._tokenizer.get_added_tokens_decoder().values()]
         self._model, self._letters = self._tokenizer.model, _byte_letters()
+        self._space = self._letters[ord(" ")]
         trial = [space + word for word in _TRIAL_WORDS for space in ("", " ")[: 1 if self._folds else 2]]
         self._direct = not any(_PLAIN_WORD.fullmatch(x.decode()) for x in self._special) and self._encode(
             trial
@@ -62,17 +63,19 @@ class PieceEncoder:
         """The ids of a plain word, from the model alone."""
         if self._folds:
             word = word.lower()
-        if not word.isascii() or word[0] == " ":
+        if not word.isascii():
             word = word.encode().decode("latin-1").translate(self._letters)
+        elif word[0] == " ":
+            word = self._space + word[1:]
         return array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Look up pieces that are not known yet."""
-        others = []
+        others, known, word, is_plain = [], self._known, self._word, _PLAIN_WORD.fullmatch
         for piece in pieces:
             text = piece.decode()
-            if self._direct and _PLAIN_WORD.fullmatch(text):
-                self._known[piece] = self._word(text)
+            if self._direct and is_plain(text):
+                known[piece] = word(text)
             else:
                 others.append(text)
         for start in range(0, len(others), 2048):  # the tokenizer's own result takes about a kilobyte a piece
