@@ -22,8 +22,9 @@ def _degrees(text: str, most: int) -> Column:
 
 def station_positions(readings: DataFrame) -> DataFrame:
     """Each station's most frequent position: ``station_key, latitude, longitude``; ties to the smallest texts."""
-    counted = count_by(readings.select(station_key().alias("station_key"), "field_2", "field_3"),
-                       ["station_key", "field_2", "field_3"], "readings")
+    # spellings are few: count them before keys are made, not after
+    spelled = count_by(readings, ["station", "field_2", "field_3"], "readings")
+    counted = spelled.groupBy(station_key().alias("station_key"), "field_2", "field_3").agg(F.sum("readings").alias("readings"))
     placed = counted.select(
         "*", _degrees("field_2", 90).alias("latitude"), _degrees("field_3", 180).alias("longitude")
     ).where("station_key <> '' and latitude is not null and longitude is not null")
@@ -38,54 +39,47 @@ def nearby_bikes(readings: DataFrame, n: int = 3) -> DataFrame:
     has a reading at most five minutes earlier or later, ``with_bikes`` those
     for which such a reading shows bikes.
 
-    Times are cut into stretches of five minutes.  A reading in the same
-    stretch is always near enough; of the stretch before only the last reading
-    matters, and of the one after only the first.  So each station keeps a few
-    times per stretch, and run-outs find them by equal keys.
+    Times are cut into stretches of five minutes, of which each station keeps
+    the first and last reading.  A run-out looks at its own stretch and the one
+    on either side: a reading there is near enough if the first or last one is.
+    Stations seldom report twice in a stretch, so readings are shuffled as they
+    are; counting before the shuffle would hold nearly all of a task's rows.
     """
     nearest = nearest_on_globe(station_positions(readings), "station_key", n)
 
+    # a key is empty if its name is blank; asking the name saves making the key twice
+    named = readings.where(F.trim("station") != "")
     timed = keep_not_null(
-        with_reading_time(
-            readings.select(station_key().alias("station_key"), "status", "available", "ts_text"), utc=True
-        ), "ts",
-    ).where("station_key <> ''")
+        with_reading_time(named.select(station_key().alias("station_key"), "status", "available", "ts_text"), utc=True), "ts"
+    )
     seconds = timed.select(
         "station_key", F.unix_seconds("ts").alias("second"),
         is_runout().alias("empty"), shows_bikes().alias("bikes"),
     ).withColumn("stretch", F.floor(F.col("second") / NEAR_SECONDS))
 
     bikes_at = F.when(F.col("bikes"), F.col("second"))
-    stretches = seconds.groupBy("station_key", "stretch").agg(
+    stretches = seconds.repartition("station_key", "stretch").groupBy(F.col("station_key").alias("nearby_key"), "stretch").agg(
         F.min("second").alias("first"), F.max("second").alias("last"),
         F.min(bikes_at).alias("first_bikes"), F.max(bikes_at).alias("last_bikes"),
     )
-    # A stretch's times as its neighbours and the stretch itself look at them.
-    side = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("side")
-    seen = stretches.select("*", side).groupBy(
-        F.col("station_key").alias("nearby_key"), (F.col("stretch") + F.col("side")).alias("stretch")
-    ).agg(*[
-        F.max(F.when(F.col("side") == at, F.col(time + kind))).alias(name + kind)
-        for kind in ("", "_bikes")
-        for name, at, time in (("before", 1, "last"), ("within", 0, "last"), ("after", -1, "first"))
-    ])
 
     def near(kind: str) -> Column:
-        return F.coalesce(
-            F.col("within" + kind).isNotNull()
-            | F.coalesce(F.col("second") - F.col("before" + kind) <= NEAR_SECONDS, F.lit(False))
-            | F.coalesce(F.col("after" + kind) - F.col("second") <= NEAR_SECONDS, F.lit(False)),
-            F.lit(False),
-        )
-
-    runouts = count_by(seconds.where("empty"), ["station_key", "stretch", "second"], "runouts")
-    looked_up = runouts.join(nearest, "station_key").join(seen, ["nearby_key", "stretch"], "left")
+        """Whether the stretch has a reading near the run-out; null if it has none at all."""
+        second = F.col("second")
+        return (F.col("last" + kind) >= second - NEAR_SECONDS) & (F.col("first" + kind) <= second + NEAR_SECONDS)
+
+    runouts = count_by(seconds.where("empty"), ["station_key", "stretch", "second"], "runouts").join(nearest, "station_key")
+    around = F.explode(F.array(*[F.col("stretch") + side for side in (-1, 0, 1)])).alias("stretch")
+    pair = ["station_key", "rank", "nearby_key", "distance_m"]
+    looked_up = runouts.select(*pair, "second", "runouts", around).join(stretches, ["nearby_key", "stretch"], "left")
+    found = looked_up.groupBy(*pair, "second", "runouts").agg(
+        F.bool_or(near("")).alias("reported"), F.bool_or(near("_bikes")).alias("with_bikes")
+    )
     return (
-        looked_up.groupBy("station_key", "rank", "nearby_key", "distance_m")
+        found.groupBy(*pair)
         .agg(
             F.sum("runouts").alias("runouts"),
-            F.sum(F.when(near(""), F.col("runouts")).otherwise(0)).alias("reported"),
-            F.sum(F.when(near("_bikes"), F.col("runouts")).otherwise(0)).alias("with_bikes"),
+            *[F.sum(F.when(F.col(c), F.col("runouts")).otherwise(0)).alias(c) for c in ("reported", "with_bikes")],
         )
         .orderBy("station_key", "rank")
     )

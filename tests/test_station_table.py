@@ -79,6 +79,13 @@ def test_bikes_up_to_five_minutes_away(spark):
     assert found == [("mole", 1, "pier", 1, 1, 0), ("pier", 1, "mole", 5, 4, 2)]
 
 
+def test_nearby_bikes_holds_no_table_of_readings_before_the_shuffle(spark):
+    readings = spark.createDataFrame([reading("Pier", "01-05-2017 08:00:00", "0")], STATION_READINGS)
+    lines = nearby_bikes(readings)._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning(station_key" in line and " stretch" in line and "second" not in line]
+    assert below and not any("Aggregate" in line for line in below)
+
+
 def test_missing_languages_of_large_and_small_ones(spark):
     records = [("wiki", f"Page {i:03d}", "en", 1000 - i // 3) for i in range(200)]
     records += [("wiki", f"Page {i:03d}", "de", 5) for i in range(0, 200, 2)] + [("wiki", "Nur hier", "de", None)]
