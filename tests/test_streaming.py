@@ -108,6 +108,8 @@ def test_late_rows_are_dropped_and_logged(spark, scratch):
     assert sorted(late) == [(2, "02-05-2017 09:00:00"), (3, "03-05-2017 23:00:00")]
     counted = [(r.window_start.day, r.runouts) for r in event_time.closed_windows(spark, f"{scratch}/job/windows").collect()]
     assert counted == [(1, 1)]
+    # the latest time is one row a batch, written by a single task
+    assert len(glob.glob(f"{scratch}/job/late-state/latest/*/*.parquet")) == len(batches)
 
 
 def test_running_profile(spark, scratch):
