@@ -63,12 +63,17 @@ def checked_reading_lines(lines: DataFrame) -> DataFrame:
 
     A line needs seven fields ('field count') and a real time ('time'); a
     byte-order mark before it is ignored.  The reason of valid lines is null.
+
+    The reason comes out of a generator, one row per line.  A filter on it then
+    stays above the parsing; moved below, it would split the line again for
+    every part of the time.
     """
     unmarked = F.when(F.col("line").startswith("\ufeff"), F.expr("substring(line, 2)")).otherwise(F.col("line"))
     split = lines.withColumn("fields", split_fields(unmarked))
     timed = with_reading_time(split.withColumn("ts_text", F.get("fields", F.lit(READING_FIELDS.index("ts_text")))))
     reason = F.when(F.size("fields") != len(READING_FIELDS), "field count").when(F.col("ts").isNull(), "time")
-    return timed.drop("ts_text").withColumn("reason", reason)
+    found = timed.drop("ts_text").withColumn("_reason", reason)
+    return found.withColumn("reason", F.explode(F.array("_reason"))).drop("_reason")
 
 
 def last_readings(checked: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

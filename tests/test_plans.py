@@ -5,7 +5,7 @@ import os
 import pytest
 
 from dockpulse import reports
-from dockpulse.plans import pageviews
+from dockpulse.plans import ingest, pageviews
 from tests import fixtures
 
 
@@ -71,3 +71,11 @@ def test_top_page_sends_one_row_per_group_and_task(spark):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(exchanges) == 1 and "page" not in exchanges[0]
     assert "WindowGroupLimit" in plan
+
+
+def test_a_filter_on_the_reason_does_not_parse_lines_again(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "0;Pier;1;2;04-03-2024 00:00:04;3;4")], "file_name string, line_no long, line string")
+    for reason in ("reason is null", "reason is not null"):
+        checked = ingest.checked_reading_lines(lines).where(reason)
+        # one split for the line and one for its time
+        assert checked._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
